@@ -15,7 +15,6 @@ from pricebars.operators import payloads as ops
 from pricebars.sources import tables
 
 LATE_AFTER_SECONDS = 86_400
-APPROX_DISTINCT_RSD = 0.02
 
 
 def _payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,11 +213,18 @@ def revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_symbols_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct symbol texts requested per fetch day (HyperLogLog++), with exact attempts."""
+    """Distinct symbol texts requested per fetch day, with the exact number of attempts.
+
+    The symbol count is computed exactly, in two partially aggregated steps
+    (distinct day-symbol pairs, then a count per day). A sketch such as
+    HyperLogLog cannot promise a 5% bound on days with only a few symbols,
+    where one register collision is already 20%; the distinct pairs per day are
+    bounded by the provider's daily quota, so the exact count stays cheap.
+    """
     p = _payloads(spark, source_dir).select("symbol", calendar.date_of("fetched_at").alias("fetch_day"))
-    return p.groupBy("fetch_day").agg(
-        F.approx_count_distinct("symbol", APPROX_DISTINCT_RSD).cast("long").alias("symbols"),
-        F.count(F.lit(1)).alias("attempts"),
+    pairs = p.groupBy("fetch_day", "symbol").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("fetch_day").agg(
+        F.count(F.lit(1)).alias("symbols"), F.sum("n").cast("long").alias("attempts")
     )
 
 

@@ -162,26 +162,50 @@ class PriceStore:
             )
         else:
             batch = batch.select(*schemas.BAR_COLUMNS)
-        # The batch is staged once in the shared folder: the key check, the list
-        # of touched years and the merge all read the staged copy, and lineage
-        # back to the source is cut.
+        return self.replace_keys(batch, None)
+
+    def replace_keys(self, rows: DataFrame, remove: DataFrame | None) -> int:
+        """Delete the keys in ``remove`` (default: the keys of ``rows``) and insert ``rows``.
+
+        The rows are staged once in the shared folder: the key check, the list
+        of touched years and the rewrite all read the staged copy, which also
+        cuts lineage back to the source. Only the touched years are read and
+        rewritten (dynamic partition overwrite). Returns the number of rows.
+        """
         staged_path = new_job_folder(self.spark, "merge-batch")
-        with_year(batch).write.mode("errorifexists").partitionBy(PARTITION).parquet(staged_path)
+        with_year(rows.select(*schemas.BAR_COLUMNS)).write.mode("errorifexists").partitionBy(PARTITION).parquet(
+            staged_path
+        )
         staged = self.spark.read.schema(STORED).parquet(staged_path)
         check_keys(staged)
+        keys = staged.select(*schemas.KEY, PARTITION)
+        if remove is not None:
+            removed_path = new_job_folder(self.spark, "merge-keys")
+            with_year(remove.select(*schemas.KEY)).write.mode("errorifexists").parquet(removed_path)
+            keys = keys.unionByName(self.spark.read.parquet(removed_path))
         # The touched years are bounded by the calendar, so this list is small.
-        years = [r[0] for r in staged.select(PARTITION).distinct().collect()]
+        years = [r[0] for r in keys.select(PARTITION).distinct().collect()]
         if not years:
             return 0
         current = self.spark.read.schema(STORED).parquet(self.path).where(F.col(PARTITION).isin(years))
-        kept = current.join(staged.select(*schemas.KEY), schemas.KEY, "left_anti")
+        kept = current.join(keys.select(*schemas.KEY).distinct(), schemas.KEY, "left_anti")
         merged = kept.unionByName(staged)
         merged_path = new_job_folder(self.spark, "merge-result")
         merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(merged_path)
-        _write_years(self.spark.read.schema(STORED).parquet(merged_path), self.path, "overwrite")
+        # A year left with no rows must still be emptied: write it from an empty frame.
+        result = self.spark.read.schema(STORED).parquet(merged_path)
+        emptied = set(years) - {r[0] for r in result.select(PARTITION).distinct().collect()}
+        _write_years(result, self.path, "overwrite")
+        for year in sorted(emptied):
+            self._drop_year(year)
         self._refresh_catalog()
         return staged.count()
 
+    def _drop_year(self, year: int) -> None:
+        """Empty one year partition: Spark overwrites it with an empty set of rows."""
+        empty = self.spark.createDataFrame([], schemas.BARS)
+        empty.write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={year}")
+
     def _refresh_catalog(self) -> None:
         if self.table:
             self.spark.catalog.recoverPartitions(self.table)
