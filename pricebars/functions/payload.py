@@ -51,9 +51,13 @@ def series_of(parsed) -> Column:
 
 
 def is_real_date(text) -> Column:
-    """True when ``text`` is a real calendar date written ``yyyy-MM-dd``."""
+    """True when ``text`` is a real calendar date written ``yyyy-MM-dd``.
+
+    The pattern fixes the layout; the cast (Spark's fast date parser) then
+    rejects impossible days such as February 30.
+    """
     t = _col(text)
-    return F.coalesce(t.rlike(ISO_DATE) & F.try_to_date(t, "yyyy-MM-dd").isNotNull(), F.lit(False))
+    return F.coalesce(t.rlike(ISO_DATE) & t.try_cast("date").isNotNull(), F.lit(False))
 
 
 def is_numeral(text) -> Column:
@@ -61,10 +65,10 @@ def is_numeral(text) -> Column:
 
 
 def entry_is_valid(date_text, fields) -> Column:
-    """An entry is valid when its date key is real and all four fields are numerals."""
+    """An entry is valid when its date key is real and all four fields are present numerals."""
     ok = is_real_date(date_text)
     for name in schemas.BAR_FIELDS:
-        ok = ok & F.coalesce(F.map_contains_key(fields, name), F.lit(False)) & is_numeral(fields[name])
+        ok = ok & is_numeral(fields[name])
     return ok
 
 
@@ -84,14 +88,14 @@ def payload_status(http_status="http_status", body="body", parsed="parsed") -> C
     valid_object = _object_text_is_object(b)
     series_text = F.from_json(b, _SERIES_TEXT)[schemas.SERIES_KEY]
     series_is_object = F.coalesce(_object_text_is_object(series_text), F.lit(False))
-    any_bad_entry = F.exists(F.map_entries(series), lambda e: ~entry_is_valid(e["key"], e["value"]))
+    all_valid = F.forall(F.map_entries(series), lambda e: entry_is_valid(e["key"], e["value"]))
     return (
         F.when(status.isNull() | (status >= 400), F.lit(HTTP_ERROR))
         .when(b.isNull() | p.isNull() | ~framed, F.lit(MALFORMED))
         .when(corrupt & ~valid_object, F.lit(MALFORMED))
         .when(corrupt & series.isNull() & series_is_object, F.lit(BAD_BAR))
         .when(series.isNull(), F.lit(NO_SERIES))
-        .when(any_bad_entry, F.lit(BAD_BAR))
+        .when(~all_valid, F.lit(BAD_BAR))
         .otherwise(F.lit(OK))
     )
 
@@ -120,7 +124,7 @@ def to_price(text) -> Column:
 
 def to_trade_date(text) -> Column:
     """``yyyy-MM-dd`` text to a date; NULL for anything else, including impossible dates."""
-    return F.when(is_real_date(text), F.try_to_date(_col(text), "yyyy-MM-dd"))
+    return F.when(is_real_date(text), _col(text).try_cast("date"))
 
 
 def series_text(body="body") -> Column:

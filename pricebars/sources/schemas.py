@@ -66,13 +66,14 @@ BAR_FIELDS = [OPEN_FIELD, HIGH_FIELD, LOW_FIELD, CLOSE_FIELD]
 NOTE_FIELDS = ["Note", "Information", "Error Message"]
 
 # The top level of a response body. The series is read as a map from date
-# text to a map of field text, so unknown fields are ignored and a missing
-# field can be told apart from a present one. ``_corrupt_record`` receives
-# bodies that are not a JSON object or whose series has the wrong shape.
+# text to a struct of the four price fields as text; other fields are ignored
+# and a missing field reads as NULL. ``_corrupt_record`` receives bodies that
+# are not a JSON object or whose series has the wrong shape.
 CORRUPT = "_corrupt_record"
+ENTRY = T.StructType([T.StructField(f, T.StringType()) for f in BAR_FIELDS])
 BODY = T.StructType(
     [
-        T.StructField(SERIES_KEY, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))),
+        T.StructField(SERIES_KEY, T.MapType(T.StringType(), ENTRY)),
         T.StructField("Note", T.StringType()),
         T.StructField("Information", T.StringType()),
         T.StructField("Error Message", T.StringType()),
