@@ -45,6 +45,18 @@ def classify(payloads: DataFrame) -> DataFrame:
     return df.withColumn("n_bars", F.when(F.col("status") == pf.OK, pf.distinct_dates("parsed")).cast("int"))
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    Conditions on the parsed body must not be written as ``where``: Catalyst
+    pushes a filter below the projection that parses the body and copies the
+    parse into every branch of the predicate. Selecting through a generator
+    keeps the parse computed once per row.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """One row per landed row with its status and bar count (repeated rows stay repeated)."""
     return classify(payloads).select("run_id", "symbol", "attempt", "landed_at", "status", "n_bars")
@@ -52,8 +64,10 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
 
 def error_notes(payloads: DataFrame) -> DataFrame:
     """The provider's failure reason for every landed row whose body has no daily series."""
-    c = classify(payloads).where(F.col("status") == pf.NO_SERIES)
-    return c.select("run_id", "symbol", "attempt", pf.error_note("body", "parsed").alias("note"))
+    c = classify(payloads)
+    return rows_where(
+        c, F.col("status") == pf.NO_SERIES, ["run_id", "symbol", "attempt", pf.error_note("body", "parsed").alias("note")]
+    )
 
 
 def _first_landing() -> Column:
@@ -154,9 +168,10 @@ def parse_bars(payloads: DataFrame) -> DataFrame:
     attempt contribute one set of bars (the first landing's). The symbol is
     the requested text, never the body's own.
     """
-    ok = classify(payloads).where(F.col("status") == pf.OK)
-    exploded = ok.select(
-        *ATTEMPT_KEY, "landed_at", "fetched_at", F.posexplode(pf.series_of("parsed")).alias("pos", "date_text", "fields")
+    c = classify(payloads)
+    exploded = c.select(
+        *ATTEMPT_KEY, "landed_at", "fetched_at",
+        F.posexplode(F.when(F.col("status") == pf.OK, pf.series_of("parsed"))).alias("pos", "date_text", "fields"),
     )
     values = F.struct(*[F.col("fields")[f].alias(f"f{i}") for i, f in enumerate(schemas.BAR_FIELDS)])
     g = exploded.groupBy(*ATTEMPT_KEY, "date_text").agg(F.min_by(values, _entry_order()).alias("v"))
@@ -174,7 +189,7 @@ def bad_entries(payloads: DataFrame) -> DataFrame:
     so that entries of any shape can be diagnosed; ``bad_bar`` bodies are rare,
     so the extra parse is cheap.
     """
-    bad = classify(payloads).where(F.col("status") == pf.BAD_BAR)
+    bad = rows_where(classify(payloads), F.col("status") == pf.BAD_BAR, [*ATTEMPT_KEY, "body", "landed_at", "fetched_at"])
     first = bad.groupBy(*ATTEMPT_KEY).agg(F.min_by(F.col("body"), _first_landing()).alias("body"))
     series = F.from_json(pf.series_text("body"), "map<string,string>")
     entries = first.select(*ATTEMPT_KEY, F.posexplode(series).alias("pos", "date_text", "entry"))
