@@ -2,9 +2,10 @@
 
 A body is parsed once with ``from_json`` into the ``BODY`` struct. Spark's
 partial-result parsing keeps the top-level note fields even when the series
-has the wrong shape, and reports such bodies in ``_corrupt_record``. The
-slower checks below (``json_object_keys`` and a second small parse) sit
-inside ``when`` branches that are only evaluated for those rare bodies.
+has the wrong shape, and reports such bodies in ``_corrupt_record``. One
+cheaper token pass (``json_array_length``) checks that the body is exactly
+one JSON value; the slower diagnosis of a misshapen series sits in a
+``when`` branch that only those rare bodies reach.
 
 Statuses, first rule that applies:
 
@@ -83,16 +84,18 @@ def payload_status(http_status="http_status", body="body", parsed="parsed") -> C
     corrupt = p[schemas.CORRUPT].isNotNull()
     trimmed = F.trim(b)
     framed = trimmed.startswith("{") & trimmed.endswith("}")
+    # Exactly one JSON value: wrapped in brackets, the text is a valid array of
+    # length one. With the braces around it, that value is one object; two
+    # objects written back to back, or trailing text, fail here.
+    single_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1, F.lit(False))
     # Only evaluated for bodies the single parse flagged: a valid object whose
-    # series (or one of its entries) has the wrong shape, or not JSON at all.
-    valid_object = _object_text_is_object(b)
+    # series (or one of its entries) has the wrong shape.
     series_text = F.from_json(b, _SERIES_TEXT)[schemas.SERIES_KEY]
     series_is_object = F.coalesce(_object_text_is_object(series_text), F.lit(False))
     all_valid = F.forall(F.map_entries(series), lambda e: entry_is_valid(e["key"], e["value"]))
     return (
         F.when(status.isNull() | (status >= 400), F.lit(HTTP_ERROR))
-        .when(b.isNull() | p.isNull() | ~framed, F.lit(MALFORMED))
-        .when(corrupt & ~valid_object, F.lit(MALFORMED))
+        .when(b.isNull() | p.isNull() | ~framed | ~single_value, F.lit(MALFORMED))
         .when(corrupt & series.isNull() & series_is_object, F.lit(BAD_BAR))
         .when(series.isNull(), F.lit(NO_SERIES))
         .when(~all_valid, F.lit(BAD_BAR))
