@@ -50,11 +50,12 @@ def period_gains(
 def rank_in_period(df: DataFrame, period: str, by: str, out: str = "rank_in_week") -> DataFrame:
     """``RANK()`` within each period by ``by`` descending; ties share a rank and the next skips.
 
-    NULL values rank after all others, tied together. A period partition holds
-    one row per symbol.
+    NULL values rank after all others, tied together. A period holds one row
+    per symbol, so its size grows with the symbol universe; the ranking is
+    computed without gathering a period into one task
+    (:func:`rank_desc_distributed`).
     """
-    w = Window.partitionBy(period).orderBy(F.col(by).desc_nulls_last())
-    return df.withColumn(out, F.rank().over(w))
+    return rank_desc_distributed(df, [period], by, out)
 
 
 def latest_periods(df: DataFrame, period: str, n: int) -> DataFrame:
@@ -84,3 +85,34 @@ def weekly_ranking_rows(bars: DataFrame, with_year: bool, rounded: bool, period_
         g = g.withColumn("_rank_by", F.col("gain_exact")).withColumn("weekly_gain", F.col("gain_exact").cast("double"))
     g = rank_in_period(g, period_name, "_rank_by", "rank_in_week")
     return g.withColumn("rank_in_week", F.col("rank_in_week").cast("int"))
+
+
+def rank_desc_distributed(df: DataFrame, groups: list[str], by: str, out: str) -> DataFrame:
+    """``RANK()`` by ``by`` descending (NULLs last, tied) within ``groups``, without one task per group.
+
+    A rank is one plus the number of rows of the group with a greater value.
+    The distinct (group, value) pairs are counted, range-partitioned by
+    (group, value) - equal keys always share a partition, so ties never
+    straddle a boundary - and each partition adds up its own counts in order;
+    per-partition totals give the offsets of the later partitions. Every step
+    works on bounded pieces: no group, however large, is sorted in one task.
+    The ranks are joined back on (group, value); a value shared by many rows
+    is a skewed join key that adaptive execution splits.
+    """
+    value = F.col(by)
+    hist = df.groupBy(*groups, by).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = hist.repartitionByRange(*[F.col(g) for g in groups], value.desc_nulls_last()).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    before = Window.partitionBy("_pid", *groups).orderBy(value.desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = ordered.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    totals = local.groupBy(*groups, "_pid").agg(F.sum("_n").alias("_t"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(earlier), F.lit(0))).drop("_t")
+    ranks = local.join(offsets, [*groups, "_pid"]).select(
+        *groups, F.col(by).alias("_v"), (F.lit(1) + F.col("_off") + F.col("_before")).cast("int").alias(out)
+    )
+    cond = [df[g] == ranks[g] for g in groups] + [df[by].eqNullSafe(ranks["_v"])]
+    return df.join(ranks, cond, "left").select(df["*"], ranks[out])

@@ -58,9 +58,15 @@ def with_year(bars: DataFrame) -> DataFrame:
 
 
 def _write_years(df: DataFrame, path: str, mode: str, dynamic: bool = True) -> None:
+    """Write year partitions as files holding contiguous, sorted symbol ranges.
+
+    A range exchange on (year, symbol) splits every year over many tasks in
+    proportion to its size, so a large year is never written by one task,
+    and each file covers a narrow symbol range that Parquet statistics can skip.
+    """
     (
-        df.repartition(PARTITION)
-        .sortWithinPartitions("symbol", "date")
+        df.repartitionByRange(PARTITION, "symbol")
+        .sortWithinPartitions(PARTITION, "symbol", "date")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(PARTITION)
