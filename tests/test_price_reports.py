@@ -35,6 +35,8 @@ REPORTS = [
     "bar_sanity_check",
     "gap_report",
     "watchlist_staleness",
+    "daily_change_quantiles",
+    "weekly_gain_quartiles",
 ]
 
 
