@@ -36,8 +36,13 @@ def moving_avg_5d(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def moving_avg_7d(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seven-row trailing average per symbol, sorted by symbol and date."""
-    bars = _bars(spark, source_dir).select("symbol", "date", "price")
+    """Seven-row trailing average per symbol, sorted by symbol and date.
+
+    Range-partitioning by symbol first serves both the window (rows of a
+    symbol together) and the final sort (partitions already in symbol order),
+    so the plan has one exchange instead of a hash and a range exchange.
+    """
+    bars = _bars(spark, source_dir).select("symbol", "date", "price").repartitionByRange("symbol")
     out = windows.with_moving_average(bars, 7)
     return out.select("symbol", "date", "price", "moving_avg_7d").orderBy("symbol", "date")
 

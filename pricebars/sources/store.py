@@ -160,7 +160,7 @@ class PriceStore:
         With ``replace_missing`` the batch replaces whole rows and price columns
         it lacks become NULL; otherwise all four prices are overwritten from the
         batch (the batch must carry them). Only the years present in the batch
-        are read and rewritten. Returns the number of batch rows.
+        are read and rewritten. Returns the number of years rewritten.
         """
         if replace_missing:
             batch = batch.select(
@@ -176,7 +176,7 @@ class PriceStore:
         The rows are staged once in the shared folder: the key check, the list
         of touched years and the rewrite all read the staged copy, which also
         cuts lineage back to the source. Only the touched years are read and
-        rewritten (dynamic partition overwrite). Returns the number of rows.
+        rewritten (dynamic partition overwrite). Returns the number of years rewritten.
         """
         staged_path = new_job_folder(self.spark, "merge-batch")
         with_year(rows.select(*schemas.BAR_COLUMNS)).write.mode("errorifexists").partitionBy(PARTITION).parquet(
@@ -196,16 +196,21 @@ class PriceStore:
         current = self.spark.read.schema(STORED).parquet(self.path).where(F.col(PARTITION).isin(years))
         kept = current.join(keys.select(*schemas.KEY).distinct(), schemas.KEY, "left_anti")
         merged = kept.unionByName(staged)
-        merged_path = new_job_folder(self.spark, "merge-result")
-        merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(merged_path)
-        # A year left with no rows must still be emptied: write it from an empty frame.
-        result = self.spark.read.schema(STORED).parquet(merged_path)
-        emptied = set(years) - {r[0] for r in result.select(PARTITION).distinct().collect()}
-        _write_years(result, self.path, "overwrite")
+        # A year can only end up empty when keys are removed without new rows;
+        # dynamic overwrite would leave such a year untouched, so find it first.
+        emptied = set()
+        if remove is not None:
+            filled = {r[0] for r in merged.select(PARTITION).distinct().collect()}
+            emptied = set(years) - filled
+        # Dynamic partition overwrite writes the touched years to a staging
+        # folder and swaps them in only when every task has finished, so the
+        # old files are read before they are replaced; other years stay as
+        # they are.
+        _write_years(merged, self.path, "overwrite")
         for year in sorted(emptied):
             self._drop_year(year)
         self._refresh_catalog()
-        return staged.count()
+        return len(years)
 
     def _drop_year(self, year: int) -> None:
         """Empty one year partition: Spark overwrites it with an empty set of rows."""

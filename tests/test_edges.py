@@ -259,3 +259,13 @@ def test_malformed_bodies(spark):
     df = spark.createDataFrame([(1, "X", i + 1, 200, b) for i, b in enumerate(bodies)],
                                "run_id bigint, symbol string, attempt int, http_status int, body string")
     assert {r.status for r in ops.classify(df).collect()} == {"malformed"}
+
+
+def test_replace_keys_can_empty_a_year(spark, scratch_dir):
+    stored = spark.createDataFrame(
+        [("AAA", D(2024, 5, 2), None, None, None, Decimal("1")), ("AAA", D(2025, 5, 2), None, None, None, Decimal("2"))],
+        schemas.BARS)
+    store = st.PriceStore(spark, os.path.join(scratch_dir, "table")).load_initial(stored)
+    removed = spark.createDataFrame([("AAA", D(2024, 5, 2))], "symbol string, date date")
+    store.replace_keys(spark.createDataFrame([], schemas.BARS), removed)
+    assert [(r.symbol, r.date) for r in store.read().collect()] == [("AAA", D(2025, 5, 2))]
