@@ -1,9 +1,11 @@
 """Each price report equals its reference SQL run by DuckDB over the same Parquet tables."""
 
+import os
+
 import pytest
 
 from pricebars.plans import price_reports, reference_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, duck_over
 
 ORDERED = {"moving_avg_7d", "weekly_ranking", "recent_weekly_ranking", "recent_moving_avg", "recent_daily_change", "latest_periods"}
 
@@ -40,7 +42,9 @@ REPORTS = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, sf_dir, duck, name):
-    df = getattr(price_reports, name)(spark, sf_dir)
-    assert_matches_sql(df, duck, reference_sql(name), ordered=name in ORDERED)
+def test_report_matches_reference_sql(spark, name, folder):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = getattr(price_reports, name)(spark, source)
+    assert_matches_sql(df, duck_over(source), reference_sql(name), ordered=name in ORDERED)
