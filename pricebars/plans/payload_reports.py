@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricebars.functions import calendar
 from pricebars.functions import payload as pf
+from pricebars.operators import counting
 from pricebars.operators import payloads as ops
 from pricebars.sources import tables
 
@@ -175,26 +176,22 @@ def late_landing_report(spark: SparkSession, source_dir: str, late_after_s: int
     """Rows that landed more than ``late_after_s`` seconds after they were fetched.
 
     ``newer_runs`` counts the later runs of the same symbol text that had
-    already landed a row before this one. Late rows are joined to one point
-    per (symbol, run) - its earliest landing - so the join input is reduced to
-    runs, not rows.
+    already landed a row before this one: per symbol, the runs with a greater
+    id whose first landing is earlier. That is a two-sided count, done with
+    :func:`counting.count_dominated` over one point per (symbol, run), so no
+    late row is paired with every run of its symbol.
     """
     p = _payloads(spark, source_dir).select("run_id", "symbol", "attempt", "fetched_at", "landed_at")
     micros = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at"))
-    late = p.where(micros > F.lit(late_after_s * 1_000_000)).withColumn("delay_s", F.floor(micros / 1_000_000).cast("long"))
-    late = late.withColumn("_row", F.monotonically_increasing_id())
-    points = p.groupBy("symbol", "run_id").agg(F.min("landed_at").alias("first_landed"))
-    pairs = late.alias("l").join(
-        points.alias("q"),
-        (F.col("l.symbol") == F.col("q.symbol"))
-        & (F.col("q.run_id") > F.col("l.run_id"))
-        & (F.col("q.first_landed") < F.col("l.landed_at")),
-        "left",
-    )
-    counted = pairs.groupBy("l._row", "l.run_id", "l.symbol", "l.attempt", "l.landed_at", "l.delay_s").agg(
-        F.count("q.run_id").alias("newer_runs")
-    )
-    return counted.select("run_id", "symbol", "attempt", "landed_at", "delay_s", "newer_runs")
+    late = p.where(micros > F.lit(late_after_s * 1_000_000)).select(
+        "run_id", "symbol", "attempt", "landed_at", F.floor(micros / 1_000_000).cast("long").alias("delay_s"),
+        F.col("landed_at").alias("at"),
+    )
+    points = p.groupBy("symbol", "run_id").agg(F.min("landed_at").alias("at"))
+    counted = counting.count_dominated(points, late, ["symbol"], "run_id", "at", "newer_runs")
+    return counted.select(
+        "run_id", "symbol", "attempt", "landed_at", "delay_s", F.coalesce(F.col("newer_runs"), F.lit(0)).alias("newer_runs")
+    )
 
 
 def revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
