@@ -48,3 +48,20 @@ def test_report_matches_reference_sql(spark, name, folder):
     source = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     df = getattr(price_reports, name)(spark, source)
     assert_matches_sql(df, duck_over(source), reference_sql(name), ordered=name in ORDERED)
+
+
+def test_sql_over_store_default_query_is_the_seven_row_average(spark, sf_dir):
+    ours = price_reports.moving_avg_7d(spark, sf_dir)
+    theirs = price_reports.sql_over_store(spark, sf_dir)
+    a = {(r.symbol, r.date): r.moving_avg_7d for r in ours.collect()}
+    b = {(r.symbol, r.date): float(r.moving_avg_7d) if r.moving_avg_7d is not None else None for r in theirs.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-6
+
+
+def test_sql_over_store_takes_named_parameters(spark, sf_dir):
+    sql = "SELECT count(*) AS n FROM stocks WHERE symbol = :symbol AND price > :floor"
+    n = price_reports.sql_over_store(spark, sf_dir, sql, {"symbol": "ZQX", "floor": 0}).first().n
+    expected = price_reports.recent_moving_avg(spark, sf_dir, "ZQX", 10**9).where("price > 0").count()
+    assert n == expected
