@@ -149,6 +149,27 @@ def resolve(outcomes: DataFrame, retries: int | Column = DEFAULT_RETRIES) -> Dat
     )
 
 
+class UnusableResponses(RuntimeError):
+    """A load that fails on error found requests without a usable response."""
+
+
+def apply_error_policy(resolved: DataFrame, on_error: str = "skip") -> tuple[DataFrame, DataFrame]:
+    """Split resolved requests into (accepted, rejected) by their outcome.
+
+    ``skip`` sets rejected requests aside and lets the others load; ``fail``
+    raises :class:`UnusableResponses` when any request is rejected, before
+    anything is written. A request is accepted only when its outcome is ``ok``
+    (a ``bad_bar`` response is usable but not loadable).
+    """
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    accepted = resolved.where(F.col("outcome") == pf.OK)
+    rejected = resolved.where(F.col("outcome") != pf.OK)
+    if on_error == "fail" and not rejected.isEmpty():
+        raise UnusableResponses("some requests have no loadable response; nothing was written")
+    return accepted, rejected
+
+
 def resolve_attempts(payloads: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
     """Documented view of :func:`resolve` starting from landed rows."""
     return resolve(attempt_outcomes(payloads), retries).select(

@@ -65,6 +65,15 @@ def with_daily_change(bars: DataFrame, value: str = "price", symbol: str = "symb
     )
 
 
+def filter_symbol(bars: DataFrame, symbol: str, column: str = "symbol") -> DataFrame:
+    """Rows of one symbol, compared exactly (case and spaces count).
+
+    Applied before per-symbol windows, the filter reaches the Parquet scan as a
+    pushed-down equality, and the window still sees the symbol's whole history.
+    """
+    return bars.where(F.col(column) == F.lit(symbol))
+
+
 def latest_rows(df: DataFrame, n: int, order: str = "date") -> DataFrame:
     """The ``n`` rows with the greatest ``order`` value, returned in ascending order.
 

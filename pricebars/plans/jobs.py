@@ -268,7 +268,7 @@ def store_reconciliation(spark: SparkSession, source_dir: str, retries: int = op
 def reject_report(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
     """Quarantine the run symbols a skipping load sets aside, with the reason; returns the quarantine."""
     resolved = ops.resolve(ops.attempt_outcomes(tables.read_payloads(spark, source_dir)), retries)
-    rejected = resolved.where(F.col("outcome") != pf.OK)
+    _, rejected = ops.apply_error_policy(resolved, "skip")
     reason = (
         F.when(F.col("outcome") == pf.BAD_BAR, F.lit(pf.BAD_BAR))
         .when(F.col("last_status").isNull(), F.lit("no_attempt"))

@@ -92,7 +92,7 @@ def recent_moving_avg(
     The symbol filter is pushed to the scan; the average is computed over the
     symbol's whole history before the latest rows are kept.
     """
-    bars = _bars(spark, source_dir).where(F.col("symbol") == F.lit(symbol)).select("symbol", "date", "price")
+    bars = windows.filter_symbol(_bars(spark, source_dir), symbol).select("symbol", "date", "price")
     out = windows.with_moving_average_rounded(bars, 5)
     return windows.latest_rows(out.select("symbol", "date", "price", "moving_avg_5d"), n)
 
@@ -101,7 +101,7 @@ def recent_daily_change(
     spark: SparkSession, source_dir: str, symbol: str = DEFAULT_SYMBOL, n: int = RECENT_ROWS
 ) -> DataFrame:
     """The ``n`` latest days of one symbol with previous close and percent change, rounded to 2 places."""
-    bars = _bars(spark, source_dir).where(F.col("symbol") == F.lit(symbol)).select("symbol", "date", "price")
+    bars = windows.filter_symbol(_bars(spark, source_dir), symbol).select("symbol", "date", "price")
     prev = F.lag("price").over(windows.symbol_window())
     out = bars.withColumns(
         {

@@ -42,3 +42,37 @@ def read_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """The list of symbols to fetch."""
     return read_table(spark, source_dir, "watchlist")
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed responses stored one per file, as raw response text, in the payloads layout.
+
+    The folder is laid out as ``run_id=<id>/symbol=<text>/attempt=<n>/<file>``;
+    the three keys come from the folder names (partition discovery, with the
+    types fixed by an explicit schema), the body is the whole file text, and
+    the landing time is the file's modification time. Files only land for
+    responses that arrived, so ``http_status`` is 200 and ``fetched_at`` is
+    the landing time.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    layout = T.StructType(
+        [
+            T.StructField("value", T.StringType()),
+            T.StructField("run_id", T.LongType()),
+            T.StructField("symbol", T.StringType()),
+            T.StructField("attempt", T.IntegerType()),
+        ]
+    )
+    raw = spark.read.schema(layout).option("wholetext", True).text(path)
+    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return raw.select(
+        "run_id",
+        "symbol",
+        "attempt",
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+        landed.alias("fetched_at"),
+        landed.alias("landed_at"),
+    )

@@ -19,6 +19,7 @@ from pricebars.functions import numeric
 from pricebars.plans import jobs, payload_reports, price_reports
 from pricebars.sources import schemas
 from pricebars.sources import store as st
+from pricebars.sources import tables
 
 D = dt.date
 
@@ -269,3 +270,26 @@ def test_replace_keys_can_empty_a_year(spark, scratch_dir):
     removed = spark.createDataFrame([("AAA", D(2024, 5, 2))], "symbol string, date date")
     store.replace_keys(spark.createDataFrame([], schemas.BARS), removed)
     assert [(r.symbol, r.date) for r in store.read().collect()] == [("AAA", D(2025, 5, 2))]
+
+
+def test_response_files_read_in_payload_layout(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "responses")
+    for run, sym, att, body in [(7, "AAA", 1, GOOD), (7, "BBB", 1, '{"Note": "slow down"}'), (7, "BBB", 2, GOOD)]:
+        folder = os.path.join(root, f"run_id={run}", f"symbol={sym}", f"attempt={att}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "response.json"), "w") as f:
+            f.write(body)
+    df = tables.read_response_files(spark, root)
+    assert df.columns == [f.name for f in schemas.PAYLOADS.fields]
+    got = {(r.symbol, r.attempt): (r.resolved_attempt, r.outcome) for r in
+           ops.resolve_attempts(df).withColumn("attempt", F.lit(0)).collect()}
+    assert got == {("AAA", 0): (1, "ok"), ("BBB", 0): (2, "ok")}
+
+
+def test_error_policy(spark, edge_payloads):
+    resolved = ops.resolve(ops.attempt_outcomes(spark.read.parquet(os.path.join(edge_payloads, "payloads.parquet"))))
+    accepted, rejected = ops.apply_error_policy(resolved, "skip")
+    assert {r.symbol for r in accepted.collect()} == {"AAA", "BBB", "HHH", "KKK"}
+    assert {r.symbol for r in rejected.collect()} == {"CCC", "DDD", "EEE", "FFF", "GGG", "III", "JJJ"}
+    with pytest.raises(ops.UnusableResponses):
+        ops.apply_error_policy(resolved, "fail")
