@@ -53,9 +53,12 @@ def rank_in_period(df: DataFrame, period: str, by: str, out: str = "rank_in_week
     NULL values rank after all others, tied together. A period holds one row
     per symbol, so its size grows with the symbol universe; the ranking is
     computed without gathering a period into one task
-    (:func:`rank_desc_distributed`).
+    (:func:`rank_desc_distributed`). The ranked rows feed three branches of
+    that computation, so they are computed once and checkpointed first.
     """
-    return rank_desc_distributed(df, [period], by, out)
+    from pricebars.sources.store import checkpointed
+
+    return rank_desc_distributed(checkpointed(df), [period], by, out)
 
 
 def latest_periods(df: DataFrame, period: str, n: int) -> DataFrame:

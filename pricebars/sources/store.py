@@ -227,3 +227,13 @@ def copy_of(spark: SparkSession, bars: DataFrame, job: str) -> PriceStore:
     """A new table in a fresh job folder holding ``bars`` (the starting state of a job)."""
     store = PriceStore(spark, new_job_folder(spark, job) + "/price_table")
     return store.load_initial(bars)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the session's checkpoint folder (shared storage).
+
+    Used where an intermediate result feeds several branches of a plan that
+    the planner would otherwise recompute from the source for each branch.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,4 +1,4 @@
-"""A plain-Python statement of how landed payloads are judged, used as a test oracle.
+"""A plain-Python statement of how landed payloads are read and resolved, used as an independent check.
 
 It works row by row with the standard ``json`` module, independently of the
 Spark implementation, over tables small enough to hold in memory.
