@@ -58,8 +58,13 @@ def count_dominated(points: DataFrame, queries: DataFrame, groups: list[str], x:
     :func:`count_before` over (group, level, block), so the work is
     ``O((points + queries) * log n)`` rows, never points times queries.
     """
-    # The count depends on (group, x, y) only: answer each distinct triple once.
-    asked = queries.select(*groups, x, y).distinct()
+    from pricebars.sources.store import checkpointed
+
+    # Points and the distinct query triples each feed several branches below;
+    # computing them once (checkpointed) keeps the source from being re-read
+    # per branch. The count depends on (group, x, y) only.
+    points = checkpointed(points.select(*groups, x, y))
+    asked = checkpointed(queries.select(*groups, x, y).distinct())
     ranked = count_before(points, points.select(*groups, x), groups, x, "_rank", strict=True)
     pts = points.select(*groups, x, y).join(ranked, [*groups, x])
     q = count_before(points, asked, groups, x, "_t", strict=False).fillna(0, ["_t"])
