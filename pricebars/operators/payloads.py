@@ -257,13 +257,19 @@ def latest_bar_per_key(payloads: DataFrame) -> DataFrame:
     return last_write_wins(parse_bars(payloads), ["run_id", "attempt"])
 
 
-def resolved_bars(payloads: DataFrame, retries: int | Column = DEFAULT_RETRIES, outcomes: DataFrame | None = None) -> DataFrame:
-    """Bars of each request's resolved attempt when its outcome is ``ok``."""
-    outcomes = outcomes if outcomes is not None else attempt_outcomes(payloads)
-    ok = resolve(outcomes, retries).where(F.col("outcome") == pf.OK).select(
+def resolved_bars(payloads: DataFrame, retries: int | Column = DEFAULT_RETRIES) -> DataFrame:
+    """Bars of each request's resolved attempt when its outcome is ``ok``.
+
+    Outcomes and bars both come from the exploded landings, which are
+    computed once and checkpointed, so each body is parsed a single time.
+    """
+    from pricebars.sources.store import checkpointed
+
+    landed = checkpointed(explode_landed(payloads))
+    ok = resolve(outcomes_of(landed), retries).where(F.col("outcome") == pf.OK).select(
         *REQUEST_KEY, F.col("resolved_attempt").alias("attempt")
     )
-    return parse_bars(payloads).join(ok, ATTEMPT_KEY, "left_semi")
+    return bars_of(landed).join(ok, ATTEMPT_KEY, "left_semi")
 
 
 def explode_landed(payloads: DataFrame) -> DataFrame:
