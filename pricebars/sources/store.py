@@ -25,6 +25,10 @@ from pricebars.sources import schemas
 
 PARTITION = "year"
 STORED = T.StructType(schemas.BARS.fields + [T.StructField(PARTITION, T.IntegerType())])
+# A staged batch: rows to write (``_row`` true) and keys to delete (``_row`` false).
+STAGED = T.StructType(
+    schemas.BARS.fields + [T.StructField("_row", T.BooleanType()), T.StructField(PARTITION, T.IntegerType())]
+)
 
 
 class KeyViolation(ValueError):
@@ -178,30 +182,35 @@ class PriceStore:
         cuts lineage back to the source. Only the touched years are read and
         rewritten (dynamic partition overwrite). Returns the number of years rewritten.
         """
+        # Rows to write and keys to delete are staged together in the shared
+        # folder; the key check, the list of touched years and the rewrite all
+        # read the staged copy, which also cuts lineage back to the source.
+        rows = with_year(rows.select(*schemas.BAR_COLUMNS)).withColumn("_row", F.lit(True))
+        if remove is not None:
+            gone = with_year(remove.select(*schemas.KEY))
+            for c in schemas.PRICE_COLUMNS:
+                gone = gone.withColumn(c, F.lit(None).cast(schemas.PRICE))
+            rows = rows.unionByName(gone.withColumn("_row", F.lit(False)))
         staged_path = new_job_folder(self.spark, "merge-batch")
-        with_year(rows.select(*schemas.BAR_COLUMNS)).write.mode("errorifexists").partitionBy(PARTITION).parquet(
-            staged_path
-        )
-        staged = self.spark.read.schema(STORED).parquet(staged_path)
+        rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(staged_path)
+        both = self.spark.read.schema(STAGED).parquet(staged_path)
+        staged = both.where("_row").drop("_row")
         check_keys(staged)
-        keys = staged.select(*schemas.KEY, PARTITION)
-        if remove is not None:
-            removed_path = new_job_folder(self.spark, "merge-keys")
-            with_year(remove.select(*schemas.KEY)).write.mode("errorifexists").parquet(removed_path)
-            keys = keys.unionByName(self.spark.read.parquet(removed_path))
         # The touched years are bounded by the calendar, so this list is small.
-        years = [r[0] for r in keys.select(PARTITION).distinct().collect()]
+        touched = {r[0]: r[1] for r in both.groupBy(PARTITION).agg(F.max("_row")).collect()}
+        years = sorted(touched)
         if not years:
             return 0
         current = self.spark.read.schema(STORED).parquet(self.path).where(F.col(PARTITION).isin(years))
-        kept = current.join(keys.select(*schemas.KEY).distinct(), schemas.KEY, "left_anti")
+        kept = current.join(both.select(*schemas.KEY).distinct(), schemas.KEY, "left_anti")
         merged = kept.unionByName(staged)
-        # A year can only end up empty when keys are removed without new rows;
-        # dynamic overwrite would leave such a year untouched, so find it first.
+        # A year can only end up empty when it only had keys removed; dynamic
+        # overwrite would leave such a year untouched, so find it first.
+        maybe_empty = [y for y in years if not touched[y]]
         emptied = set()
-        if remove is not None:
-            filled = {r[0] for r in merged.select(PARTITION).distinct().collect()}
-            emptied = set(years) - filled
+        if maybe_empty:
+            filled = {r[0] for r in merged.where(F.col(PARTITION).isin(maybe_empty)).select(PARTITION).distinct().collect()}
+            emptied = set(maybe_empty) - filled
         # Dynamic partition overwrite writes the touched years to a staging
         # folder and swaps them in only when every task has finished, so the
         # old files are read before they are replaced; other years stay as
