@@ -157,17 +157,22 @@ def attempt_distribution(spark: SparkSession, source_dir: str, retries: int = op
 
 
 def unknown_symbol_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Requested symbol texts not on the watchlist, with the listed symbol they normalize to."""
-    p = ops.classify_payloads(_payloads(spark, source_dir))
-    per_text = p.groupBy("symbol").agg(
+    """Requested symbol texts not on the watchlist, with the listed symbol they normalize to.
+
+    The unknown texts are found first from the narrow symbol column; only
+    their rows are then parsed to learn whether any attempt was usable.
+    """
+    p = _payloads(spark, source_dir)
+    listed = tables.read_watchlist(spark, source_dir).select("symbol")
+    unknown = p.select("symbol").distinct().join(listed, "symbol", "left_anti")
+    rows = p.join(unknown, "symbol", "left_semi")
+    per_text = ops.classify_payloads(rows).groupBy("symbol").agg(
         F.count_distinct("run_id").alias("requests"),
         F.max(F.col("status") == pf.OK).alias("ever_ok"),
     )
-    listed = tables.read_watchlist(spark, source_dir).select("symbol")
-    unknown = per_text.join(listed, "symbol", "left_anti")
     normalized = F.upper(F.regexp_replace(F.col("symbol"), r"^\s+|\s+$", ""))
     aliases = listed.select(F.col("symbol").alias("listed_as"), F.col("symbol").alias("_norm"))
-    matched = unknown.withColumn("_norm", normalized).join(aliases, "_norm", "left")
+    matched = per_text.withColumn("_norm", normalized).join(aliases, "_norm", "left")
     out = matched.groupBy("symbol", "requests", "ever_ok").agg(F.min("listed_as").alias("listed_as"))
     return out.select("symbol", "requests", "listed_as", "ever_ok")
 
