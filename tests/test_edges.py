@@ -293,3 +293,16 @@ def test_error_policy(spark, edge_payloads):
     assert {r.symbol for r in rejected.collect()} == {"CCC", "DDD", "EEE", "FFF", "GGG", "III", "JJJ"}
     with pytest.raises(ops.UnusableResponses):
         ops.apply_error_policy(resolved, "fail")
+
+
+def test_catalog_table_sees_merged_years(spark, scratch_dir):
+    store = st.PriceStore(spark, os.path.join(scratch_dir, "catalog_table"), table="stocks_catalog_test").create()
+    store.create()
+    assert spark.table("stocks_catalog_test").count() == 0
+    batch = spark.createDataFrame(
+        [("AAA", D(2025, 3, 3), None, None, None, Decimal("1")), ("AAA", D(2026, 3, 3), None, None, None, Decimal("2"))],
+        schemas.BARS)
+    store.merge(batch)
+    assert {(r.symbol, r.date, r.price) for r in spark.table("stocks_catalog_test").collect()} == {
+        ("AAA", D(2025, 3, 3), Decimal("1")), ("AAA", D(2026, 3, 3), Decimal("2"))}
+    spark.sql("DROP TABLE stocks_catalog_test")
