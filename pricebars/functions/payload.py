@@ -14,7 +14,7 @@ Statuses, first rule that applies:
 * ``no_series``   no ``Time Series (Daily)`` key, or its value is not an object;
 * ``bad_bar``     some entry has a key that is not a real ``yyyy-MM-dd`` date,
   lacks one of the four price fields, or holds a value that is not a plain
-  decimal numeral;
+  decimal numeral (a value written as a JSON number is read as its number);
 * ``ok``          otherwise; an empty series is ok.
 """
 

@@ -59,11 +59,20 @@ def classify(http_status, body):
             return "bad_bar", entries
         fields = dict(value[1])
         for f in FIELDS:
-            if f not in fields or not isinstance(fields[f], str) or not NUMERAL.fullmatch(fields[f]):
+            if f not in fields or not is_number(fields[f]):
                 return "bad_bar", entries
     return "ok", entries
 
 
+def is_number(v):
+    """A plain decimal numeral written as a string, or a value written as a JSON number."""
+    if isinstance(v, bool):
+        return False
+    if isinstance(v, (int, float)):
+        return True
+    return isinstance(v, str) and NUMERAL.fullmatch(v) is not None
+
+
 def note_of(body):
     top = dict(parse_object(body))
     for name in ["Note", "Information", "Error Message"]:
@@ -92,7 +101,7 @@ def bars_of(entries):
     out = {}
     for key, value in entries:
         fields = dict(value[1])
-        out[real_date(key)] = tuple(to_price(fields[f]) for f in FIELDS)
+        out[real_date(key)] = tuple(to_price(str(fields[f])) for f in FIELDS)
     return out
 
 

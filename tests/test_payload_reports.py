@@ -139,7 +139,7 @@ def test_bad_bar_report(spark, case):
             else:
                 fields = dict(value[1]) if isinstance(value, tuple) else {}
                 missing = [f for f in m.FIELDS if f not in fields]
-                bad = [f for f in m.FIELDS if f in fields and not (isinstance(fields[f], str) and m.NUMERAL.fullmatch(fields[f]))]
+                bad = [f for f in m.FIELDS if f in fields and not m.is_number(fields[f])]
                 if missing:
                     problem, field = "missing_field", missing[0]
                 elif bad:
