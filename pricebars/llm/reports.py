@@ -7,10 +7,14 @@ page with compact columns: counts, ids and digests rather than texts.
 
 from __future__ import annotations
 
+import os
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.llm import exact_dedup, fingerprints, secret_scan
+from pricebars.llm import byte_bpe, exact_dedup, fingerprints, mixing, secret_scan, simhash, token_counts
+from pricebars.sources.store import work_root
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -18,6 +22,11 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def sample_by_id(docs: DataFrame, rows: int, id_col: str = "doc_id") -> DataFrame:
     """At most ``rows`` documents for training, the same ones in every run.
 
@@ -75,3 +84,52 @@ def secrets(spark: SparkSession, source_dir: str, train_rows: int = 20_000) -> D
         F.sha2(secret_scan.span_list(F.col("base_secrets")), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes.
+
+    Sources are weighted 1, 2 and 3 in turn and share the words of the whole
+    corpus, but none gives more than three times its own.
+    """
+    work_root(spark)
+    docs = read_documents(spark, source_dir).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
+    sizes = mixing.source_sizes(docs)
+    targets = mixing.capped_targets(list(sizes.values()), [weight for _, weight in zip(sizes, cycle([1, 2, 3]))], 3)
+    taken = mixing.mix(docs, sizes, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    place = mixing.source_index(F.col("source"), list(sizes))
+    look_up = lambda values, kind: F.get(F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>"), place)
+    return docs.join(taken, "doc_id", "left").select(
+        "doc_id",
+        "source",
+        "size",
+        look_up(list(sizes.values()), "bigint").alias("source_size"),
+        look_up(targets, "double").alias("target"),
+        F.coalesce("taken", F.lit(0)).alias("taken"),
+    )
+
+
+def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document encoded to token ids and decoded again, as counts and digests."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    docs = read_documents(spark, source_dir).select("doc_id", "text")
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks, keep_text=False), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, source_dir: str, limit: int = 4096) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of ``limit`` tokens."""
+    docs = read_documents(spark, source_dir).select("doc_id", "text")
+    counted = token_counts.with_token_counts(docs, tokenizer_file("piece_bpe_32k.model"))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose SimHashes over three-word shingles are within two bits."""
+    return simhash.near_duplicates(read_documents(spark, source_dir), shingle_words=3, max_bits=2)
