@@ -10,6 +10,7 @@ out by itself from the seed, so lost tasks are repeated with the same result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -165,3 +166,23 @@ def mix(docs: DataFrame, sizes: dict[str | None, int], targets: list[float], mos
     docs = docs.select("doc_id", source_index(F.col("source"), list(sizes)).alias("place"), "size")
     taken = fill_slots(docs, list(sizes.values()), targets, block_words, most, slots, seed)
     return taken.join(pack_blocks(docs, block_words), ["place", "block"]).select("shard", "slot", "pass", "doc_id", "first_word", "n_words")
+
+
+def alternating_targets(sizes: dict[str | None, int], most: int = 3) -> list[float]:
+    """Targets for all words of the corpus when sources weigh 1, 2 and 3 in turn."""
+    return capped_targets(list(sizes.values()), [weight for _, weight in zip(sizes, cycle([1, 2, 3]))], most)
+
+
+def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The mix as documents: one row for each document and pass, with the words that this pass takes.
+
+    ``docs`` has ``doc_id`` and ``text``, and ``mixed`` is the output of ``mix``.
+    The white space after each word is kept, and a text that is taken whole
+    stays as it is.
+    """
+    runs = mixed.groupBy("doc_id", "pass").agg(F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("runs"), F.sum("n_words").alias("taken"))
+    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    rows = docs.join(runs, "doc_id").withColumn("words", words)
+    parts = F.transform("runs", lambda run: F.array_join(F.slice("words", (run["first_word"] + 1).cast("int"), run["n_words"].cast("int")), ""))
+    whole = F.size("words") == F.col("taken")
+    return rows.withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join(parts, ""))).select(*docs.columns)

@@ -8,12 +8,11 @@ page with compact columns: counts, ids and digests rather than texts.
 from __future__ import annotations
 
 import os
-from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.llm import byte_bpe, exact_dedup, fingerprints, mixing, secret_scan, simhash, token_counts
+from pricebars.llm import byte_bpe, exact_dedup, fingerprints, language, mixing, personal_data, quality, secret_scan, simhash, token_counts
 from pricebars.sources.store import work_root
 
 
@@ -95,7 +94,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     work_root(spark)
     docs = read_documents(spark, source_dir).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
     sizes = mixing.source_sizes(docs)
-    targets = mixing.capped_targets(list(sizes.values()), [weight for _, weight in zip(sizes, cycle([1, 2, 3]))], 3)
+    targets = mixing.alternating_targets(sizes)
     taken = mixing.mix(docs, sizes, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     place = mixing.source_index(F.col("source"), list(sizes))
     look_up = lambda values, kind: F.get(F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>"), place)
@@ -133,3 +132,32 @@ def document_token_counts(spark: SparkSession, source_dir: str, limit: int = 409
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose SimHashes over three-word shingles are within two bits."""
     return simhash.near_duplicates(read_documents(spark, source_dir), shingle_words=3, max_bits=2)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability that each document is good, and whether it should stay.
+
+    Trained on the documents that the table of labels covers.
+    """
+    docs = read_documents(spark, source_dir)
+    model = quality.train(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
+    scored = quality.with_quality(docs, model)
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def page_languages(spark: SparkSession, source_dir: str, train_rows: int = 5000) -> DataFrame:
+    """The language of each web page. The text model is trained on at most ``train_rows`` documents."""
+    model = language.train_text_model(sample_by_id(read_documents(spark, source_dir).select("doc_id", "text", "lang"), train_rows))
+    return language.identify(spark.read.parquet(f"{source_dir}/pages.parquet"), model)
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document."""
+    found = personal_data.find_personal_data(read_documents(spark, source_dir).select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(i).alias(f"n_{name}") for i, name in enumerate(personal_data.KINDS[:4])],
+        F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )
