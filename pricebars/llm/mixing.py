@@ -165,7 +165,8 @@ def mix(docs: DataFrame, sizes: dict[str | None, int], targets: list[float], mos
     """
     docs = docs.select("doc_id", source_index(F.col("source"), list(sizes)).alias("place"), "size")
     taken = fill_slots(docs, list(sizes.values()), targets, block_words, most, slots, seed)
-    return taken.join(pack_blocks(docs, block_words), ["place", "block"]).select("shard", "slot", "pass", "doc_id", "first_word", "n_words")
+    # The planner takes the slots for a small table, as they are made from a short range; they are as many as the blocks.
+    return taken.hint("merge").join(pack_blocks(docs, block_words), ["place", "block"]).select("shard", "slot", "pass", "doc_id", "first_word", "n_words")
 
 
 def alternating_targets(sizes: dict[str | None, int], most: int = 3) -> list[float]:
@@ -182,7 +183,7 @@ def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """
     runs = mixed.groupBy("doc_id", "pass").agg(F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("runs"), F.sum("n_words").alias("taken"))
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    rows = docs.join(runs, "doc_id").withColumn("words", words)
+    rows = docs.join(runs.hint("merge"), "doc_id").withColumn("words", words)
     parts = F.transform("runs", lambda run: F.array_join(F.slice("words", (run["first_word"] + 1).cast("int"), run["n_words"].cast("int")), ""))
     whole = F.size("words") == F.col("taken")
     return rows.withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join(parts, ""))).select(*docs.columns)

@@ -98,7 +98,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     taken = mixing.mix(docs, sizes, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     place = mixing.source_index(F.col("source"), list(sizes))
     look_up = lambda values, kind: F.get(F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>"), place)
-    return docs.join(taken, "doc_id", "left").select(
+    return docs.join(taken.hint("merge"), "doc_id", "left").select(
         "doc_id",
         "source",
         "size",
