@@ -68,7 +68,7 @@ def known_secrets(text: Column) -> Column:
     return F.array_sort(F.concat(assigned, *others))
 
 
-def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def train(samples: DataFrame, smoothing: float = 5.0) -> list[float]:
     """Log-likelihood ratios of character pairs from labelled samples.
 
     ``samples`` has ``value`` and ``is_secret``; rows with a NULL in either are
@@ -87,15 +87,16 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     seen = {True: [0.0] * STATES**2, False: [0.0] * STATES**2}
     for row in counts.collect():
         seen[row["is_secret"]][row["step"]] = row["count"]
-    ratios = []
-    for first in range(STATES):
-        rows = {label: seen[label][first * STATES : (first + 1) * STATES] for label in seen}
-        totals = {label: sum(row) + smoothing * STATES for label, row in rows.items()}
-        ratios += [
-            math.log((a + smoothing) / totals[True]) - math.log((b + smoothing) / totals[False])
-            for a, b in zip(rows[True], rows[False])
-        ]
-    return ratios
+    likely = {label: step_probabilities(counts, smoothing) for label, counts in seen.items()}
+    return [math.log(a / b) for a, b in zip(likely[True], likely[False])]
+
+
+def step_probabilities(counts: list[float], smoothing: float) -> list[float]:
+    """The probability of each state after each other; rare steps lean on how common the second state is at all."""
+    total = sum(counts) + STATES
+    common = [(sum(counts[second::STATES]) + 1) / total for second in range(STATES)]
+    rows = [counts[first * STATES : (first + 1) * STATES] for first in range(STATES)]
+    return [(n + smoothing * share) / (sum(row) + smoothing) for row in rows for n, share in zip(row, common)]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:

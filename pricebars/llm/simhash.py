@@ -110,7 +110,7 @@ def near_steps(max_bits: int) -> list[int]:
 
 def spanning_links(left: np.ndarray, right: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Near pairs between two tiles, without those that others already connect."""
-    rows, columns = np.nonzero(np.bitwise_count(left[:, None] ^ right[None, :]) <= max_bits)
+    rows, columns = np.nonzero(np.bitwise_count((left[:, None] ^ right[None, :]).view(np.uint64)) <= max_bits)
     above: dict[int, int] = {}
 
     def root(x: int) -> int:
