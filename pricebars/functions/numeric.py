@@ -36,6 +36,20 @@ def relative_change(new, old) -> Column:
     return F.try_divide(_col(new) - _col(old), _col(old))
 
 
+def relative_change_key(new, old) -> Column:
+    """A sort key for exact ``(new - old) / old``; NULL on zero or NULL.
+
+    The 19-place quotient alone ties changes that differ further behind, so
+    the key also holds 19 places of what the division left over. It covers
+    prices below a thousand million and changes below ten-thousandfold.
+    """
+    quotient = relative_change(new, old)
+    narrow_old = _col(old).try_cast("decimal(13,4)")
+    left = (_col(new) - _col(old)).try_cast("decimal(36,23)") - quotient.try_cast("decimal(23,19)") * narrow_old
+    further = F.try_divide((left * F.lit(f"{10**19}").cast("decimal(20,0)")).try_cast("decimal(18,4)"), narrow_old)
+    return F.when(quotient.isNotNull(), F.struct(quotient.alias("places"), further.alias("further")))
+
+
 def percent_diff_exact(new, old) -> Column:
     """``(new - old) / old * 100`` kept in decimal, for exact comparisons."""
     return relative_change(new, old) * hundred()

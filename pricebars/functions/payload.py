@@ -32,8 +32,13 @@ STATUSES = [OK, BAD_BAR, NO_SERIES, MALFORMED, HTTP_ERROR]
 USABLE = [OK, BAD_BAR]
 
 # A plain decimal numeral: optional leading minus, digits, optional point and digits.
-NUMERAL = r"^-?[0-9]+(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Both patterns end with \z, as $ would also match before a final line break.
+NUMERAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+# White space that JSON allows around a value.
+JSON_SPACE = " \t\r\n"
+STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": schemas.CORRUPT, "mode": "PERMISSIVE"}
 
 _SERIES_TEXT = "struct<`Time Series (Daily)`: string>"
 
@@ -44,7 +49,7 @@ def _col(c) -> Column:
 
 def parse_body(body="body") -> Column:
     """Parse a body into the ``BODY`` struct; NULL for a NULL or empty body."""
-    return F.from_json(_col(body), schemas.BODY, {"columnNameOfCorruptRecord": schemas.CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(_col(body), schemas.BODY, STRICT_JSON)
 
 
 def series_of(parsed) -> Column:
@@ -82,12 +87,15 @@ def payload_status(http_status="http_status", body="body", parsed="parsed") -> C
     status, b, p = _col(http_status), _col(body), _col(parsed)
     series = series_of(p)
     corrupt = p[schemas.CORRUPT].isNotNull()
-    trimmed = F.trim(b)
+    trimmed = F.btrim(b, F.lit(JSON_SPACE))
     framed = trimmed.startswith("{") & trimmed.endswith("}")
     # Exactly one JSON value: wrapped in brackets, the text is a valid array of
     # length one. With the braces around it, that value is one object; two
     # objects written back to back, or trailing text, fail here.
     single_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1, F.lit(False))
+    # The parse also flags text that is no JSON at all. Read without asking for
+    # any of its fields, only such text is flagged again.
+    is_json = F.from_json(b, f"struct<`{schemas.CORRUPT}`: string>", STRICT_JSON)[schemas.CORRUPT].isNull()
     # Only evaluated for bodies the single parse flagged: a valid object whose
     # series (or one of its entries) has the wrong shape.
     series_text = F.from_json(b, _SERIES_TEXT)[schemas.SERIES_KEY]
@@ -96,6 +104,7 @@ def payload_status(http_status="http_status", body="body", parsed="parsed") -> C
     return (
         F.when(status.isNull() | (status >= 400), F.lit(HTTP_ERROR))
         .when(b.isNull() | p.isNull() | ~framed | ~single_value, F.lit(MALFORMED))
+        .when(corrupt & ~is_json, F.lit(MALFORMED))
         .when(corrupt & series.isNull() & series_is_object, F.lit(BAD_BAR))
         .when(series.isNull(), F.lit(NO_SERIES))
         .when(~all_valid, F.lit(BAD_BAR))
@@ -108,16 +117,24 @@ def distinct_dates(parsed="parsed") -> Column:
     return F.size(F.array_distinct(F.map_keys(series_of(parsed))))
 
 
+def _note(name: str, body, parsed) -> Column:
+    """A top-level field if it is a non-empty string, else NULL.
+
+    The parsed struct holds numbers and objects as text too, so the field's
+    JSON type is looked up; callers do so for bodies without a series only.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_col(body)), f"$['{name}']", "variant"))
+    return F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", F.nullif(_col(parsed)[name], F.lit("")))
+
+
 def error_note(body="body", parsed="parsed") -> Column:
-    """First non-empty of ``Note``, ``Information``, ``Error Message``; else the whole body."""
-    p = _col(parsed)
-    return F.coalesce(*[F.nullif(p[name], F.lit("")) for name in schemas.NOTE_FIELDS], _col(body))
+    """First non-empty string of ``Note``, ``Information``, ``Error Message``; else the whole body."""
+    return F.coalesce(*[_note(name, body, parsed) for name in schemas.NOTE_FIELDS], _col(body))
 
 
-def is_throttle_note(parsed="parsed") -> Column:
-    """A non-empty ``Note`` or ``Information`` field: the provider's quota answers."""
-    p = _col(parsed)
-    return F.coalesce((F.length(p["Note"]) > 0) | (F.length(p["Information"]) > 0), F.lit(False))
+def is_throttle_note(body="body", parsed="parsed") -> Column:
+    """A non-empty ``Note`` or ``Information`` text: the provider's quota answers."""
+    return _note("Note", body, parsed).isNotNull() | _note("Information", body, parsed).isNotNull()
 
 
 def to_price(text) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebars.sources.store import checkpointed
 
 def count_before(points: DataFrame, queries: DataFrame, groups: list[str], key: str, out: str,
                  strict: bool = True) -> DataFrame:
@@ -31,7 +32,10 @@ def count_before(points: DataFrame, queries: DataFrame, groups: list[str], key:
         asked.withColumn("_w", F.lit(0).cast("long")).withColumn("_side", F.lit(1 - point_side))
     )
     order = [F.col(key).asc(), F.col("_side").asc()]
-    ordered = rows.repartitionByRange(*[F.col(g) for g in groups], *order).withColumn("_pid", F.spark_partition_id())
+    # Saved with its partition numbers: computed twice, the ranges could be cut at other keys.
+    ordered = checkpointed(
+        rows.repartitionByRange(*[F.col(g) for g in groups], *order).withColumn("_pid", F.spark_partition_id())
+    )
     before = Window.partitionBy("_pid", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("_before", F.coalesce(F.sum("_w").over(before), F.lit(0)))
     totals = local.groupBy(*groups, "_pid").agg(F.sum("_w").alias("_t"))
@@ -58,8 +62,6 @@ def count_dominated(points: DataFrame, queries: DataFrame, groups: list[str], x:
     :func:`count_before` over (group, level, block), so the work is
     ``O((points + queries) * log n)`` rows, never points times queries.
     """
-    from pricebars.sources.store import checkpointed
-
     # Points and the distinct query triples each feed several branches below;
     # computing them once (checkpointed) keeps the source from being re-read
     # per branch. The count depends on (group, x, y) only.

@@ -20,27 +20,12 @@ REQUEST_KEY = ["run_id", "symbol"]
 DEFAULT_RETRIES = 3
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input that has fewer splits than the cluster has cores.
-
-    Parsing bodies is the costly per-row step. A large landing area has far
-    more file splits than cores and is left as it is; a small one (a few row
-    groups) would otherwise be parsed by a few tasks while the rest idle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def classify(payloads: DataFrame) -> DataFrame:
     """Add ``parsed`` (the body struct), ``status`` and ``n_bars`` to every landed row.
 
     ``n_bars`` is the number of distinct date keys of an ``ok`` body, else NULL.
     """
-    df = spread_small_input(payloads).withColumn("parsed", pf.parse_body("body"))
+    df = payloads.withColumn("parsed", pf.parse_body("body"))
     df = df.withColumn("status", pf.payload_status("http_status", "body", "parsed"))
     return df.withColumn("n_bars", F.when(F.col("status") == pf.OK, pf.distinct_dates("parsed")).cast("int"))
 
@@ -100,7 +85,7 @@ def attempt_outcomes(payloads: DataFrame) -> DataFrame:
     c = classify(payloads).withColumns(
         {
             "note": F.when(F.col("status") == pf.NO_SERIES, pf.error_note("body", "parsed")),
-            "throttled": (F.col("status") == pf.NO_SERIES) & pf.is_throttle_note("parsed"),
+            "throttled": (F.col("status") == pf.NO_SERIES) & pf.is_throttle_note("body", "parsed"),
         }
     )
     g = c.groupBy(*ATTEMPT_KEY).agg(
@@ -283,7 +268,7 @@ def explode_landed(payloads: DataFrame) -> DataFrame:
     c = classify(payloads).withColumns(
         {
             "note": F.when(F.col("status") == pf.NO_SERIES, pf.error_note("body", "parsed")),
-            "throttled": (F.col("status") == pf.NO_SERIES) & pf.is_throttle_note("parsed"),
+            "throttled": (F.col("status") == pf.NO_SERIES) & pf.is_throttle_note("body", "parsed"),
         }
     )
     series = F.when(F.col("status") == pf.OK, pf.series_of("parsed"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.functions import calendar, numeric
+from pricebars.sources.store import checkpointed
 
 
 def with_week_labels(bars: DataFrame, date: str = "date") -> DataFrame:
@@ -56,8 +57,6 @@ def rank_in_period(df: DataFrame, period: str, by: str, out: str = "rank_in_week
     (:func:`rank_desc_distributed`). The ranked rows feed three branches of
     that computation, so they are computed once and checkpointed first.
     """
-    from pricebars.sources.store import checkpointed
-
     return rank_desc_distributed(checkpointed(df), [period], by, out)
 
 
@@ -77,7 +76,7 @@ def weekly_ranking_rows(bars: DataFrame, with_year: bool, rounded: bool, period_
 
     ``with_year`` chooses ``YYYY-WW`` over the bare ``WW`` (which pools the same
     week number across years). ``rounded`` ranks gains rounded half away from
-    zero to two places; otherwise gains are ranked exactly, as decimals.
+    zero to two places; otherwise gains are ranked exactly.
     """
     label = calendar.year_week("date") if with_year else calendar.week_number("date")
     g = period_gains(bars, label, period_name)
@@ -85,7 +84,7 @@ def weekly_ranking_rows(bars: DataFrame, with_year: bool, rounded: bool, period_
         g = g.withColumn("_rank_by", F.round(numeric.relative_change("last_close", "first_close"), 4))
         g = g.withColumn("weekly_gain", (F.col("_rank_by") * numeric.hundred()).cast("double"))
     else:
-        g = g.withColumn("_rank_by", F.col("gain_exact")).withColumn("weekly_gain", F.col("gain_exact").cast("double"))
+        g = g.withColumn("_rank_by", numeric.relative_change_key("last_close", "first_close")).withColumn("weekly_gain", F.col("gain_exact").cast("double"))
     g = rank_in_period(g, period_name, "_rank_by", "rank_in_week")
     return g.withColumn("rank_in_week", F.col("rank_in_week").cast("int"))
 
@@ -104,8 +103,9 @@ def rank_desc_distributed(df: DataFrame, groups: list[str], by: str, out: str) -
     """
     value = F.col(by)
     hist = df.groupBy(*groups, by).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = hist.repartitionByRange(*[F.col(g) for g in groups], value.desc_nulls_last()).withColumn(
-        "_pid", F.spark_partition_id()
+    # Saved with its partition numbers: computed twice, the ranges could be cut at other values.
+    ordered = checkpointed(
+        hist.repartitionByRange(*[F.col(g) for g in groups], value.desc_nulls_last()).withColumn("_pid", F.spark_partition_id())
     )
     before = Window.partitionBy("_pid", *groups).orderBy(value.desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1

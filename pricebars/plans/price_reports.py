@@ -69,15 +69,21 @@ def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ma_crossover(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Days where the 5-row average crosses above (``up``) or below (``down``) the 7-row average."""
+    """Days where the 5-row average crosses above (``up``) or below (``down``) the 7-row average.
+
+    The averages are compared as exact fractions: ``sum5 / n5`` with
+    ``sum7 / n7`` by cross-multiplication, so a flat price never crosses.
+    """
     bars = _bars(spark, source_dir).select("symbol", "date", "price")
     out = windows.with_moving_average(windows.with_moving_average(bars, 5, out="ma5"), 7, out="ma7")
     w = windows.symbol_window()
-    out = out.withColumns({"p5": F.lag("ma5").over(w), "p7": F.lag("ma7").over(w)})
-    known = F.col("ma5").isNotNull() & F.col("ma7").isNotNull() & F.col("p5").isNotNull() & F.col("p7").isNotNull()
-    direction = (
-        F.when(known & (F.col("p5") <= F.col("p7")) & (F.col("ma5") > F.col("ma7")), F.lit("up"))
-        .when(known & (F.col("p5") >= F.col("p7")) & (F.col("ma5") < F.col("ma7")), F.lit("down"))
+    total = lambda n: F.sum("price").over(w.rowsBetween(1 - n, 0)).cast("decimal(30,4)")
+    counted = lambda n: F.count("price").over(w.rowsBetween(1 - n, 0)).cast("decimal(2,0)")
+    # Positive if the short average is higher; NULL while either average is.
+    out = out.withColumn("side", F.when(counted(5) > 0, F.signum(total(5) * counted(7) - total(7) * counted(5))))
+    out = out.withColumn("before", F.lag("side").over(w))
+    direction = F.when((F.col("before") <= 0) & (F.col("side") > 0), F.lit("up")).when(
+        (F.col("before") >= 0) & (F.col("side") < 0), F.lit("down")
     )
     return out.withColumn("direction", direction).where(F.col("direction").isNotNull()).select(
         "symbol", "date", "direction", "ma5", "ma7"
@@ -226,8 +232,9 @@ def best_week_per_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each symbol's year-week of greatest gain (earliest on a tie), with its count of gained weeks."""
     bars = _bars(spark, source_dir).select("symbol", "date", "price")
     g = periods.period_gains(bars, calendar.year_week("date"), "year_week").where(F.col("gain_exact").isNotNull())
+    g = g.withColumn("key", numeric.relative_change_key("last_close", "first_close"))
     best = g.groupBy("symbol").agg(
-        F.min_by(F.struct("year_week", "gain_exact"), F.struct(-F.col("gain_exact"), F.col("year_week"))).alias("b"),
+        F.min_by(F.struct("year_week", "gain_exact"), F.struct(-F.col("key.places"), -F.col("key.further"), F.col("year_week"))).alias("b"),
         F.count(F.lit(1)).alias("weeks"),
     )
     return best.select(
@@ -239,7 +246,8 @@ def monthly_gain_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank symbols within each calendar month by gain from first to last stored close."""
     bars = _bars(spark, source_dir).select("symbol", "date", "price")
     g = periods.period_gains(bars, calendar.year_month("date"), "month")
-    g = periods.rank_in_period(g, "month", "gain_exact", "rank_in_month")
+    g = g.withColumn("key", numeric.relative_change_key("last_close", "first_close"))
+    g = periods.rank_in_period(g, "month", "key", "rank_in_month")
     return g.select(
         "month", "symbol", F.col("gain_exact").cast("double").alias("gain"), F.col("rank_in_month").cast("int")
     )
@@ -376,13 +384,11 @@ def watchlist_staleness(spark: SparkSession, source_dir: str) -> DataFrame:
 # The name under which the price table is registered for ad hoc SQL.
 STORE_VIEW = "stocks"
 
-# The seven-row moving average, written as a caller would write it.
-MOVING_AVERAGE_7_SQL = """
-SELECT symbol, date, price,
-       AVG(price) OVER (PARTITION BY symbol ORDER BY date
-                        ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS moving_avg_7d
+# The default query: how widely each symbol's closes have ranged in each year.
+YEARLY_RANGE_SQL = """
+SELECT symbol, year(date) AS year, min(price) AS lowest, max(price) AS highest, count(price) AS closes
 FROM stocks
-ORDER BY symbol, date
+GROUP BY symbol, year(date)
 """
 
 
@@ -392,6 +398,6 @@ def query_store(spark: SparkSession, bars: DataFrame, sql: str, args: dict | Non
     return spark.sql(sql, args=args or None)
 
 
-def sql_over_store(spark: SparkSession, source_dir: str, sql: str = MOVING_AVERAGE_7_SQL, args: dict | None = None) -> DataFrame:
-    """Ad hoc SQL over the stored price table (by default, the seven-row moving average)."""
+def sql_over_store(spark: SparkSession, source_dir: str, sql: str = YEARLY_RANGE_SQL, args: dict | None = None) -> DataFrame:
+    """Ad hoc SQL over the stored price table (by default, each symbol's yearly price range)."""
     return query_store(spark, _bars(spark, source_dir), sql, args)

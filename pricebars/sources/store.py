@@ -36,20 +36,26 @@ class KeyViolation(ValueError):
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs and staged tables.
+    """The shared folder for job outputs and staged tables: the session's ``spark.checkpoint.dir``.
 
-    This is the session's checkpoint folder (``spark.checkpoint.dir``), which a
-    cluster points at shared storage. Only where none is configured (local
-    runs) one is set up under the session's warehouse folder.
+    A cluster must set it to storage that all executors share. Only a local
+    session, which has no other machines, falls back to its warehouse folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
+    if not sc.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc.setCheckpointDir(os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"))
-        root = sc.getCheckpointDir()
-    return root
+        if not root:
+            if sc.master.split("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
+def remove_job_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_job_folder` named in this run, once nothing reads it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def new_job_folder(spark: SparkSession, job: str) -> str:
@@ -192,7 +198,14 @@ class PriceStore:
                 gone = gone.withColumn(c, F.lit(None).cast(schemas.PRICE))
             rows = rows.unionByName(gone.withColumn("_row", F.lit(False)))
         staged_path = new_job_folder(self.spark, "merge-batch")
-        rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(staged_path)
+        try:
+            rows.write.mode("errorifexists").parquet(staged_path)
+            return self._write_staged(staged_path)
+        finally:
+            remove_job_folder(self.spark, staged_path)
+
+    def _write_staged(self, staged_path: str) -> int:
+        """Apply a staged batch to the years it touches; returns their number."""
         both = self.spark.read.schema(STAGED).parquet(staged_path)
         staged = both.where("_row").drop("_row")
         check_keys(staged)

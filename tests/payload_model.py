@@ -32,7 +32,7 @@ def parse_object(body):
         return None
     try:
         dec = json.JSONDecoder(object_pairs_hook=lambda pairs: ("obj", pairs))
-        value = dec.decode(body.strip()) if body.strip() else None
+        value = dec.decode(body.strip(" \t\r\n"))
     except json.JSONDecodeError:
         return None
     if not (isinstance(value, tuple) and value[0] == "obj"):

@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import os
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,42 +34,53 @@ def _bars_folder(spark, folder, rows):
     return folder
 
 
-# -- the 36-row sample: three symbols over twelve weekdays --------------------------
+# -- two full weeks of three made-up symbols ------------------------------------------
 
-SAMPLE = {
-    "AAPL": [300.00, 303.50, 301.20, 305.80, 307.34, 309.10, 306.40, 311.75, 314.20, 312.90, 318.05, 320.40],
-    "MSFT": [410.00, 412.30, 408.90, 415.60, 416.67, 419.20, 414.80, 421.50, 423.10, 420.75, 425.90, 428.40],
-    "NVDA": [120.00, 124.50, 122.10, 128.30, 131.00, 129.40, 133.80, 138.20, 135.60, 140.10, 144.30, 142.00],
+WEEKS = {
+    "OAK": [50, 52, 51, 54, 55, 60, 57, 63],
+    "ELM": [8, 8, 10, 9, 10, 10, 9, 8],
+    "ASH": [200, 190, 180, 190, 190, 200, 210, 205],
 }
-SAMPLE_DAYS = [D(2026, 6, d) for d in [1, 2, 3, 4, 5, 8, 9, 10, 11, 12, 15, 16]]
+WEEK_DAYS = [D(2025, 3, d) for d in [3, 4, 5, 6, 7, 10, 11, 12]]
 
 
 @pytest.fixture(scope="module")
-def sample_dir(spark, tmp_path_factory):
-    rows = [(s, d, p) for s, ps in SAMPLE.items() for d, p in zip(SAMPLE_DAYS, ps)]
-    return _bars_folder(spark, str(tmp_path_factory.mktemp("sample")), rows)
+def weeks_dir(spark, tmp_path_factory):
+    rows = [(s, d, p) for s, ps in WEEKS.items() for d, p in zip(WEEK_DAYS, ps)]
+    return _bars_folder(spark, str(tmp_path_factory.mktemp("weeks")), rows)
 
 
-def test_sample_moving_average_and_change(spark, sample_dir):
-    ma = {(r.symbol, r.date): r.moving_avg_5d for r in price_reports.moving_avg_5d(spark, sample_dir).collect()}
-    assert ma[("AAPL", D(2026, 6, 1))] == pytest.approx(300.0)
-    assert ma[("AAPL", D(2026, 6, 2))] == pytest.approx(301.75)
-    assert ma[("AAPL", D(2026, 6, 5))] == pytest.approx(303.568)
-    ch = {(r.symbol, r.date): r.pct_change for r in price_reports.daily_change(spark, sample_dir).collect()}
-    assert ch[("AAPL", D(2026, 6, 1))] is None
-    assert ch[("AAPL", D(2026, 6, 2))] == pytest.approx(1.16666667)
+def test_moving_average_warms_up_and_slides(spark, weeks_dir):
+    got = _by_symbol(price_reports.moving_avg_5d(spark, weeks_dir).collect(), "moving_avg_5d")
+    assert got["ELM"] == pytest.approx([8, 8, 26 / 3, 8.75, 9, 9.4, 9.6, 9.2])
+    change = _by_symbol(price_reports.daily_change(spark, weeks_dir).collect(), "pct_change")
+    assert change["ASH"][:3] == [None, pytest.approx(-5), pytest.approx(-100 / 19)]
 
 
-def test_sample_weekly_ranking(spark, sample_dir):
+def test_weekly_ranking_of_two_weeks(spark, weeks_dir):
     rows = [(r.week, r.symbol, round(r.weekly_gain, 4), r.rank_in_week)
-            for r in price_reports.weekly_ranking(spark, sample_dir).collect()]
+            for r in price_reports.weekly_ranking(spark, weeks_dir).collect()]
     assert rows == [
-        ("22", "NVDA", 9.1667, 1), ("22", "AAPL", 2.4467, 2), ("22", "MSFT", 1.6268, 3),
-        ("23", "NVDA", 8.2689, 1), ("23", "AAPL", 1.2294, 2), ("23", "MSFT", 0.3698, 3),
-        ("24", "AAPL", 0.7389, 1), ("24", "MSFT", 0.587, 2), ("24", "NVDA", -1.5939, 3),
+        ("09", "ELM", 25.0, 1), ("09", "OAK", 10.0, 2), ("09", "ASH", -5.0, 3),
+        ("10", "OAK", 5.0, 1), ("10", "ASH", 2.5, 2), ("10", "ELM", -20.0, 3),
     ]
 
 
+def test_flat_prices_never_cross(spark, tmp_path):
+    days = [D(2025, 3, d) for d in range(3, 29)]
+    folder = _bars_folder(spark, str(tmp_path), [("FLAT", d, "0.10") for d in days])
+    assert price_reports.ma_crossover(spark, folder).count() == 0
+
+
+def test_nearly_equal_gains_at_high_prices_get_different_ranks(spark, tmp_path):
+    closes = {"AAA": ("700000.0001", "700000.0003"), "BBB": ("700000.0002", "700000.0004"), "CCC": ("350000.0001", "350000.0002"),
+              "DDD": ("700000.0002", "700000.0004")}
+    folder = _bars_folder(spark, str(tmp_path), [(s, D(2025, 3, 3 + i), p) for s, ps in closes.items() for i, p in enumerate(ps)])
+    got = {r.symbol: r.rank_in_week for r in price_reports.weekly_ranking(spark, folder).collect()}
+    # 1/350000.0001 is less than 2/700000.0001 and equal to 2/700000.0002.
+    assert got == {"AAA": 1, "BBB": 2, "CCC": 2, "DDD": 2}
+
+
 # -- edge bars ------------------------------------------------------------------------
 
 EDGE_DAYS = [D(2025, 12, 29), D(2025, 12, 31), D(2026, 1, 2), D(2026, 1, 5), D(2026, 1, 6), D(2026, 1, 9)]
@@ -241,6 +253,7 @@ def test_upsert_cases(spark, scratch_dir):
     batch = ops.last_write_wins(bars, ["run_id", "attempt"], keep=[])
     before_2025 = _files(os.path.join(store.path, "year=2025"))
     store.merge(batch)
+    assert not list(Path(st.work_root(spark).removeprefix("file:")).glob("merge-batch-*"))
     want = {("AAA", D(2025, 12, 31)): Decimal("11"), ("AAA", D(2026, 1, 2)): Decimal("12.5"),
             ("AAA", D(2026, 1, 5)): Decimal("8.25"), ("BBB", D(2026, 1, 2)): Decimal("30")}
     assert {(r.symbol, r.date): r.price for r in store.read().collect()} == want
@@ -254,9 +267,35 @@ def test_upsert_cases(spark, scratch_dir):
         store.merge(spark.createDataFrame([(None, D(2026, 1, 7), None, None, None, Decimal("1"))], schemas.BARS))
 
 
+def _statuses(spark, bodies):
+    df = spark.createDataFrame([(1, "X", i + 1, 200, b) for i, b in enumerate(bodies)],
+                               "run_id bigint, symbol string, attempt int, http_status int, body string")
+    return df, [r.status for r in ops.classify(df).orderBy("attempt").collect()]
+
+
+def test_white_space_around_a_body_is_allowed(spark):
+    bodies = [before + GOOD + after for before, after in [("\n", ""), ("", "\n"), ("\t", "\t"), ("\r\n", "\r\n"), (" ", " \n")]]
+    assert _statuses(spark, bodies)[1] == ["ok"] * len(bodies)
+
+
+def test_numerals_and_dates_end_where_they_seem_to(spark):
+    # Made-up entries with a line break at the end of a price and of a date.
+    price = '{"Time Series (Daily)": {"2026-01-05": ' + ENTRY % "1\\n" + "}}"
+    date = '{"Time Series (Daily)": {"2026-01-05\\n": ' + ENTRY % "1" + "}}"
+    assert _statuses(spark, [price, date])[1] == ["bad_bar", "bad_bar"]
+
+
+def test_notes_must_be_strings(spark):
+    # Made-up answers whose notes are numbers, objects or missing.
+    bodies = ['{"Note": 5, "Information": "cap"}', '{"Note": {"a": 1}}', '{"Note": true, "Error Message": "gone"}', '{"Note": "5"}', '{"Note": null}']
+    df, statuses = _statuses(spark, bodies)
+    assert statuses == ["no_series"] * 5
+    assert [r.note for r in ops.error_notes(df).orderBy("attempt").collect()] == ["cap", bodies[1], "gone", "5", bodies[4]]
+
+
 def test_malformed_bodies(spark):
     # Made-up bodies that are not exactly one JSON object.
-    bodies = ['{"a": 1}{"b": 2}', '{"a": 1} tail', '[{"a": 1}]', '"text"', "", "null", '{"a": {"b":', "<html><head>"]
+    bodies = ["{'Note': 'slow'}", '{"Note": "two\nlines"}', GOOD.replace('"', "'"), '{"a": 1}{"b": 2}', '{"a": 1} tail', '[{"a": 1}]', '"text"', "", "null", '{"a": {"b":', "<html><head>"]
     df = spark.createDataFrame([(1, "X", i + 1, 200, b) for i, b in enumerate(bodies)],
                                "run_id bigint, symbol string, attempt int, http_status int, body string")
     assert {r.status for r in ops.classify(df).collect()} == {"malformed"}

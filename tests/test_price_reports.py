@@ -50,14 +50,25 @@ def test_report_matches_reference_sql(spark, name, folder):
     assert_matches_sql(df, duck_over(source), reference_sql(name), ordered=name in ORDERED)
 
 
-def test_sql_over_store_default_query_is_the_seven_row_average(spark, sf_dir):
-    ours = price_reports.moving_avg_7d(spark, sf_dir)
-    theirs = price_reports.sql_over_store(spark, sf_dir)
-    a = {(r.symbol, r.date): r.moving_avg_7d for r in ours.collect()}
-    b = {(r.symbol, r.date): float(r.moving_avg_7d) if r.moving_avg_7d is not None else None for r in theirs.collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-6
+def test_sql_over_store_default_query_gives_yearly_ranges(spark, sf_dir):
+    rows = {(r.symbol, r.year): r for r in price_reports.sql_over_store(spark, sf_dir).collect()}
+    stored = {(r.symbol, r.year): r.rows for r in price_reports.store_coverage_by_year(spark, sf_dir).collect()}
+    assert rows.keys() == stored.keys()
+    assert all(r.closes <= stored[key] and (r.lowest is None or r.lowest <= r.highest) for key, r in rows.items())
+
+
+@pytest.mark.parametrize("name", ["weekly_ranking", "weekly_ranking_by_year", "monthly_gain_ranking"])
+def test_ranks_do_not_depend_on_exchange_reuse(spark, sf_dir, name):
+    report = getattr(price_reports, name)
+    want = sorted(map(str, report(spark, sf_dir).collect()))
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert sorted(map(str, report(spark, sf_dir).collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
 
 
 def test_sql_over_store_takes_named_parameters(spark, sf_dir):
