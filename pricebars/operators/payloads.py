@@ -138,6 +138,12 @@ class UnusableResponses(RuntimeError):
     """A load that fails on error found requests without a usable response."""
 
 
+def describe_failures(resolved: DataFrame, most: int = 20) -> str:
+    """The first ``most`` requests without a loadable response, each with its last status and the provider's note."""
+    rows = resolved.where(F.col("outcome") != pf.OK).orderBy(*REQUEST_KEY).limit(most).collect()
+    return "; ".join(f"run {r.run_id}, {r.symbol}: {r.last_status or 'no attempt'}{f' ({r.last_note[:200]})' if r.last_note else ''}" for r in rows)
+
+
 def apply_error_policy(resolved: DataFrame, on_error: str = "skip") -> tuple[DataFrame, DataFrame]:
     """Split resolved requests into (accepted, rejected) by their outcome.
 
@@ -151,7 +157,7 @@ def apply_error_policy(resolved: DataFrame, on_error: str = "skip") -> tuple[Dat
     accepted = resolved.where(F.col("outcome") == pf.OK)
     rejected = resolved.where(F.col("outcome") != pf.OK)
     if on_error == "fail" and not rejected.isEmpty():
-        raise UnusableResponses("some requests have no loadable response; nothing was written")
+        raise UnusableResponses(f"nothing was written: {describe_failures(resolved)}")
     return accepted, rejected
 
 
@@ -237,16 +243,41 @@ def last_write_wins(bars: DataFrame, order: list[str], keep: list[str] | None =
     return g.select(*schemas.KEY, *[F.col(f"w.{c}").alias(c) for c in payload_cols])
 
 
+def latest_entries(entries: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One bar per (symbol, date) from raw series entries, as :func:`last_write_wins` over their bars.
+
+    ``entries`` has the columns of :func:`explode_landed`. The greatest run
+    wins, then the greatest attempt, its first landing, and the later entry
+    of a repeated date. As one order covers all four, typed bars cross a
+    single exchange.
+    """
+    earlier = lambda name: -F.unix_micros(F.col(name).cast("timestamp"))
+    bars = entries.select(
+        "run_id", "symbol", "attempt", "pos",
+        earlier("landed_at").alias("landed"), earlier("fetched_at").alias("fetched"),
+        pf.to_trade_date("date_text").alias("date"),
+        *[pf.to_price(F.col(f"f{i}")).alias(name) for i, name in enumerate(schemas.PRICE_COLUMNS)],
+    )
+    keep = ["run_id", "attempt"] if keep is None else keep
+    return last_write_wins(bars, ["run_id", "attempt", "landed", "fetched", "pos"], keep)
+
+
 def latest_bar_per_key(payloads: DataFrame) -> DataFrame:
     """All parsed bars reduced to one per (symbol, date): greatest run, then greatest attempt."""
-    return last_write_wins(parse_bars(payloads), ["run_id", "attempt"])
+    entries = classify(payloads).select(
+        *ATTEMPT_KEY, "landed_at", "fetched_at",
+        F.posexplode(F.when(F.col("status") == pf.OK, pf.series_of("parsed"))).alias("pos", "date_text", "fields"),
+    )
+    return latest_entries(entries.select("*", *[F.col("fields")[f].alias(f"f{i}") for i, f in enumerate(schemas.BAR_FIELDS)]))
 
 
-def resolved_bars(payloads: DataFrame, retries: int | Column = DEFAULT_RETRIES) -> DataFrame:
+def resolved_bars(payloads: DataFrame, retries: int | Column = DEFAULT_RETRIES, per_symbol: DataFrame | None = None) -> DataFrame:
     """Bars of each request's resolved attempt when its outcome is ``ok``.
 
     Outcomes and bars both come from the exploded landings, which are
     computed once and checkpointed, so each body is parsed a single time.
+    Columns of ``per_symbol`` (one row per symbol) are added by way of the
+    requests, which are far fewer than the bars.
     """
     from pricebars.sources.store import checkpointed
 
@@ -254,7 +285,9 @@ def resolved_bars(payloads: DataFrame, retries: int | Column = DEFAULT_RETRIES)
     ok = resolve(outcomes_of(landed), retries).where(F.col("outcome") == pf.OK).select(
         *REQUEST_KEY, F.col("resolved_attempt").alias("attempt")
     )
-    return bars_of(landed).join(ok, ATTEMPT_KEY, "left_semi")
+    if per_symbol is not None:
+        ok = ok.join(per_symbol, "symbol", "left")
+    return bars_of(landed).join(ok, ATTEMPT_KEY)
 
 
 def explode_landed(payloads: DataFrame) -> DataFrame:

@@ -42,9 +42,13 @@ def stage_landed(spark: SparkSession, payloads: DataFrame, folder: str) -> DataF
     return spark.read.parquet(path)
 
 
-def _request_bars(landed: DataFrame, requests: DataFrame) -> DataFrame:
-    """Bars of the given (run_id, symbol, attempt) requests."""
-    return ops.bars_of(landed).join(requests.select(*ops.ATTEMPT_KEY), ops.ATTEMPT_KEY, "left_semi")
+def _request_bars(landed: DataFrame, requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The batch that loading the given (run_id, symbol, attempt) requests in order writes.
+
+    Entries of other attempts are set aside before anything is reduced.
+    """
+    entries = landed.where(F.col("date_text").isNotNull())
+    return ops.latest_entries(entries.join(requests.select(*ops.ATTEMPT_KEY), ops.ATTEMPT_KEY, "left_semi"), keep)
 
 
 def strict_plan(landed: DataFrame, retries: int | Column = ops.DEFAULT_RETRIES):
@@ -68,7 +72,7 @@ def strict_plan(landed: DataFrame, retries: int | Column = ops.DEFAULT_RETRIES):
     accepted = resolved.join(runs.where("_all_ok").select("run_id"), "run_id", "left_semi").select(
         "run_id", "symbol", F.col("resolved_attempt").alias("attempt")
     )
-    batch = ops.last_write_wins(_request_bars(landed, accepted), ["run_id", "attempt"])
+    batch = _request_bars(landed, accepted)
     return report, batch
 
 
@@ -86,7 +90,7 @@ def lenient_plan(landed: DataFrame, requests: DataFrame):
         F.when(F.col("status") == pf.OK, F.col("n_bars")).otherwise(F.lit(0)).cast("long").alias("rows_written"),
     )
     accepted = first.where(F.col("status") == pf.OK).select("run_id", "symbol", F.lit(1).alias("attempt"))
-    batch = ops.last_write_wins(_request_bars(landed, accepted), ["run_id", "attempt"])
+    batch = _request_bars(landed, accepted)
     return report, batch
 
 
@@ -108,7 +112,7 @@ def load_strict(spark: SparkSession, payloads: DataFrame, store: st.PriceStore,
     report, batch = strict_plan(landed, retries)
     report = _persist_report(spark, report, folder)
     if fail_on_error and not report.where(F.col("outcome") == FAILED).isEmpty():
-        raise RunFailed("a run has a symbol without a usable response; nothing was written")
+        raise RunFailed(f"nothing was written: {ops.describe_failures(ops.resolve(ops.outcomes_of(landed), retries))}")
     store.merge(batch)
     total = report.agg(F.sum("rows_written")).first()[0] or 0
     log.info("strict load wrote %d rows", total)
@@ -160,7 +164,7 @@ def replay_runs(spark: SparkSession, payloads: DataFrame, runs: DataFrame, store
     report = _persist_report(
         spark, report.select("run_id", "flow", "loaded_symbols", "skipped_symbols", "rows_written"), folder
     )
-    batch = ops.last_write_wins(_request_bars(landed, requests.where("written")), ["run_id", "attempt"])
+    batch = _request_bars(landed, requests.where("written"))
     store.merge(batch)
     return report
 
@@ -171,7 +175,7 @@ def rebuild_plan(landed: DataFrame, retries: int = ops.DEFAULT_RETRIES) -> DataF
     accepted = resolved.where(F.col("outcome") == pf.OK).select(
         "run_id", "symbol", F.col("resolved_attempt").alias("attempt")
     )
-    return ops.last_write_wins(_request_bars(landed, accepted), ["run_id", "attempt"], keep=[])
+    return _request_bars(landed, accepted, keep=[])
 
 
 # -- (spark, source_dir) jobs ----------------------------------------------------

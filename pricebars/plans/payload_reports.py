@@ -159,13 +159,11 @@ def attempt_distribution(spark: SparkSession, source_dir: str, retries: int = op
 def unknown_symbol_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requested symbol texts not on the watchlist, with the listed symbol they normalize to.
 
-    The unknown texts are found first from the narrow symbol column; only
-    their rows are then parsed to learn whether any attempt was usable.
+    Listed symbols' rows are set aside before any body is parsed.
     """
     p = _payloads(spark, source_dir)
     listed = tables.read_watchlist(spark, source_dir).select("symbol")
-    unknown = p.select("symbol").distinct().join(listed, "symbol", "left_anti")
-    rows = p.join(unknown, "symbol", "left_semi")
+    rows = p.join(listed, "symbol", "left_anti")
     per_text = ops.classify_payloads(rows).groupBy("symbol").agg(
         F.count_distinct("run_id").alias("requests"),
         F.max(F.col("status") == pf.OK).alias("ever_ok"),
@@ -232,9 +230,8 @@ def approx_symbols_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolved_payload_span(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
     """For each resolved ok response: its span of days and how it relates to the stored history."""
-    bars = ops.resolved_bars(_payloads(spark, source_dir), retries)
     stored = tables.read_price_history(spark, source_dir).groupBy("symbol").agg(F.max("date").alias("stored_last"))
-    j = bars.join(stored, "symbol", "left")
+    j = ops.resolved_bars(_payloads(spark, source_dir), retries, stored)
     newer = F.col("stored_last").isNull() | (F.col("date") > F.col("stored_last"))
     return j.groupBy("run_id", "symbol").agg(
         F.min("date").alias("first_date"),

@@ -66,6 +66,16 @@ def test_weekly_ranking_of_two_weeks(spark, weeks_dir):
     ]
 
 
+def test_reports_take_the_table_that_jobs_write(spark, weeks_dir, scratch_dir):
+    bars = spark.read.parquet(os.path.join(weeks_dir, "price_history.parquet"))
+    store = st.PriceStore(spark, os.path.join(scratch_dir, "table")).create()
+    store.merge(bars)
+    reports = [price_reports.moving_avg_5d, price_reports.moving_avg_7d, price_reports.daily_change, price_reports.weekly_ranking,
+               price_reports.recent_moving_avg, price_reports.recent_daily_change, price_reports.recent_weekly_ranking]
+    for report in reports:
+        assert sorted(map(str, report(spark, store.read()).collect())) == sorted(map(str, report(spark, weeks_dir).collect()))
+
+
 def test_flat_prices_never_cross(spark, tmp_path):
     days = [D(2025, 3, d) for d in range(3, 29)]
     folder = _bars_folder(spark, str(tmp_path), [("FLAT", d, "0.10") for d in days])
@@ -216,7 +226,7 @@ def test_edge_resolution_and_bars(spark, edge_payloads):
 def test_edge_strict_load_raises_and_writes_nothing(spark, edge_payloads, edge_bars):
     _, base = edge_bars
     store = st.copy_of(spark, base, "edge-strict")
-    with pytest.raises(jobs.RunFailed):
+    with pytest.raises(jobs.RunFailed, match=r"run 1, CCC: no_series \(unknown symbol\)"):
         jobs.load_strict(spark, spark.read.parquet(os.path.join(edge_payloads, "payloads.parquet")), store, fail_on_error=True)
     assert store.read().exceptAll(base.select(*schemas.BAR_COLUMNS)).count() == 0
     assert store.read().count() == base.count()

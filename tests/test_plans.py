@@ -2,7 +2,8 @@
 
 import pytest
 
-from pricebars.plans import payload_reports, price_reports
+from pricebars.plans import jobs, payload_reports, price_reports
+from pricebars.sources import tables
 
 
 def _plan(df):
@@ -41,3 +42,14 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
 def test_top_ten_limited_before_the_exchange(spark, sf_dir):
     plan = _plan(price_reports.daily_movers_rank(spark, sf_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_bars_cross_one_exchange(spark, sf_dir):
+    assert _plan(payload_reports.latest_bar_per_key(spark, sf_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_loads_set_other_attempts_aside_before_reducing(spark, sf_dir, scratch_dir):
+    landed = jobs.stage_landed(spark, tables.read_payloads(spark, sf_dir), scratch_dir)
+    accepted = landed.where("attempt = 1").select("run_id", "symbol", "attempt").distinct()
+    plan = jobs._request_bars(landed, accepted)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [symbol") < plan.index("Join LeftSemi")
