@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pricebars.functions import payload as pf
 from pricebars.operators import merge
 from pricebars.operators import payloads as ops
+from pricebars.plans import price_reports
 from pricebars.sources import store as st
 from pricebars.sources import tables
 
@@ -262,6 +263,20 @@ def rebuild_store_from_payloads(spark: SparkSession, source_dir: str, retries: i
     return store.read()
 
 
+def refresh_and_report(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
+    """Load all responses into the price table, then report each symbol's latest standing from it.
+
+    Symbols without a loadable response are skipped and listed, with the
+    reason, in a quarantine table. Loading the same responses again changes
+    nothing.
+    """
+    store = _start_store(spark, source_dir, "refresh-and-report")
+    landed = stage_landed(spark, tables.read_payloads(spark, source_dir), st.new_job_folder(spark, "refresh-landed"))
+    store.merge(rebuild_plan(landed, retries))
+    log.info("%d requests were skipped", reject_report(spark, source_dir, retries).count())
+    return price_reports.latest_standing(spark, store.read())
+
+
 def store_reconciliation(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
     """Per symbol, compare the stored table with the table the payloads alone imply."""
     folder = st.new_job_folder(spark, "store-reconciliation")

@@ -6,14 +6,14 @@ needed, ``runs``, ``watchlist`` or ``price_history``) with explicit schemas.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebars.functions import calendar
 from pricebars.functions import payload as pf
 from pricebars.operators import counting
 from pricebars.operators import payloads as ops
-from pricebars.sources import tables
+from pricebars.sources import schemas, tables
 
 LATE_AFTER_SECONDS = 86_400
 
@@ -212,6 +212,22 @@ def revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def bar_versions(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
+    """Every version of every daily bar, with the runs between which it held.
+
+    A version begins at the first run that reports the day and at each run
+    whose prices differ from the run before; the last one has no ``to_run``.
+    """
+    bars = ops.resolved_bars(_payloads(spark, source_dir), retries)
+    by_run = Window.partitionBy("symbol", "date").orderBy("run_id")
+    prices = F.struct(*schemas.PRICE_COLUMNS)
+    begins = F.lag("run_id").over(by_run).isNull() | ~prices.eqNullSafe(F.lag(prices).over(by_run))
+    versions = bars.withColumn("begins", begins).where("begins")
+    return versions.select(
+        "symbol", "date", F.col("run_id").alias("from_run"), F.lead("run_id").over(by_run).alias("to_run"), *schemas.PRICE_COLUMNS
+    )
+
+
 def approx_symbols_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct symbol texts requested per fetch day, with the exact number of attempts.
 

@@ -69,6 +69,18 @@ def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest.select("symbol", *[F.col("r")[c].alias(c) for c in cols])
 
 
+def latest_standing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per symbol, its latest row with change, seven-row average, and gain and rank in that row's week."""
+    bars = _bars(spark, source_dir).select("symbol", "date", "price")
+    out = windows.with_moving_average(windows.with_daily_change(bars), 7)
+    latest = out.groupBy("symbol").agg(F.max_by(F.struct("date", "price", "pct_change", "moving_avg_7d"), "date").alias("r"))
+    latest = latest.select("symbol", "r.*").withColumn("year_week", calendar.year_week("date"))
+    ranks = weekly_ranking_by_year(spark, source_dir)
+    return latest.join(ranks, ["symbol", "year_week"], "left").select(
+        "symbol", "date", "price", "pct_change", "moving_avg_7d", "year_week", "weekly_gain", "rank_in_week"
+    )
+
+
 def ma_crossover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days where the 5-row average crosses above (``up``) or below (``down``) the 7-row average.
 
