@@ -22,8 +22,11 @@ MODULUS_MASK = (1 << (LANE_BITS * LANES)) - 1
 
 
 def paragraphs(text: Column) -> Column:
-    """The lines of a text that are not empty; NULL has none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda line: line != "")
+    """The lines of a text, cut after each sentence, without empty ones; NULL has none.
+
+    Cutting lets an edit inside a long line leave the rest of it as it is.
+    """
+    return F.filter(F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?])\x20", -1), lambda part: part != "")
 
 
 def fingerprint(parts: Column) -> Column:

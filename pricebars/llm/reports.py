@@ -40,25 +40,20 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_documents(spark, source_dir), keep_largest=True)
 
 
-def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+def edit_likeness(versions: DataFrame) -> DataFrame:
     """How far fingerprints follow an edit.
 
-    The edit replaces the second half of each text by the start of the next
-    document. The text, the edited text and the next document are
-    fingerprinted and compared.
+    ``versions`` has ``doc_id``, ``text``, its ``edited_text`` and an
+    unrelated ``next_text``. All three are fingerprinted and compared.
     """
-    rows = fingerprints.with_next_text(read_documents(spark, source_dir))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.withColumn("edited_text", edited)
     for name in ("text", "edited_text", "next_text"):
-        rows = fingerprints.with_fingerprint(rows, name, f"{name}_print")
+        versions = fingerprints.with_fingerprint(versions, name, f"{name}_print")
     digest = lambda name: F.sha2(F.array_join(F.transform(name, lambda word: F.hex(word)), " "), 256)
     near = lambda other: fingerprints.likeness(F.col("text_print_lanes"), F.col(other))
-    return rows.select(
+    return versions.select(
         "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
         digest("text_print").alias("fingerprint"),
         digest("edited_text_print").alias("edited_fingerprint"),
         near("edited_text_print_lanes").alias("near_edited"),
@@ -66,6 +61,20 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far fingerprints follow an edit.
+
+    The edit replaces the second half of each text by the start of the next
+    document. The text, the edited text and the next document are
+    fingerprinted and compared.
+    """
+    rows = fingerprints.with_next_text(read_documents(spark, source_dir))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    rows = rows.withColumn("edited_text", edited)
+    return edit_likeness(rows)
+
+
 def secrets(spark: SparkSession, source_dir: str, train_rows: int = 20_000) -> DataFrame:
     """Credentials in each document.
 

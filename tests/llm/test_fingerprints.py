@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from pricebars.llm import fingerprints as fp
+from pricebars.llm.reports import edit_likeness
 from tests.llm.rows import no_documents, odd_documents
 
 
@@ -24,6 +25,16 @@ def test_likeness_follows_shared_paragraphs(spark):
     assert 0.3 < pair(1, 2) < 0.7 and pair(1, 3) < 0.25 and pair(1, 4) == 0
 
 
+def test_an_edit_inside_a_line_leaves_its_other_sentences(spark):
+    sentences = [f"Sentence number {i}." for i in range(40)]
+    text, edited, other = " ".join(sentences), " ".join(sentences[:20]) + " Som" + "e" * 300, "Quite another text. With other words."
+    rows = [(1, text, edited, other, "k"), (2, None, None, None, "k"), (3, "one", "one", None, "k"), (3, "one", "one", None, "k")]
+    found = edit_likeness(spark.createDataFrame(rows, "doc_id int, text string, edited_text string, next_text string, fingerprint string")).collect()
+    assert len(found) == 4 and found[0]["near_edited"] > 0.5 > 0.3 > found[0]["near_next"]
+    assert (found[1]["n_chars"], found[1]["near_edited"], found[1]["near_next"]) == (0, 1, 1)
+    assert found[2] == found[3] and found[2]["fingerprint"] == found[2]["edited_fingerprint"] and (found[2]["near_edited"], found[2]["near_next"]) == (1, 0)
+
+
 def test_next_text_equals_a_plain_walk(spark):
     docs = odd_documents(spark).dropDuplicates(["doc_id"]).withColumn("doc_id", F.col("doc_id") * F.col("doc_id") * 7)
     texts = {row["doc_id"]: row["text"] or "" for row in docs.collect()}
