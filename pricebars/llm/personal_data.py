@@ -107,8 +107,11 @@ def with_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
             base, loose = [], []
             for text in batch.column(text_col).to_pylist():
                 known = known_formats(text or "")
+                taken = bytearray(len(text or ""))
+                for start, _, end in known:
+                    taken[start:end] = b"\1" * (end - start)
                 base.append([{"start": start, "end": end, "kind": kind} for start, kind, end in known])
-                loose.append([span for span in candidates(text or "") if not any(start < span["end"] and span["start"] < end for start, _, end in known)])
+                loose.append([span for span in candidates(text or "") if taken.find(1, span["start"], span["end"]) < 0])
             yield [pa.array(base, pa.list_(SPAN)), pa.array(loose, pa.list_(CANDIDATE))]
 
     span = "start:int,end:int,kind:int"

@@ -61,20 +61,6 @@ def edit_likeness(versions: DataFrame) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How far fingerprints follow an edit.
-
-    The edit replaces the second half of each text by the start of the next
-    document. The text, the edited text and the next document are
-    fingerprinted and compared.
-    """
-    rows = fingerprints.with_next_text(read_documents(spark, source_dir))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.withColumn("edited_text", edited)
-    return edit_likeness(rows)
-
-
 def secrets(spark: SparkSession, source_dir: str, train_rows: int = 20_000) -> DataFrame:
     """Credentials in each document.
 

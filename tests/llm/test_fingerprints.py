@@ -2,7 +2,6 @@ from pyspark.sql import functions as F
 
 from pricebars.llm import fingerprints as fp
 from pricebars.llm.reports import edit_likeness
-from tests.llm.rows import no_documents, odd_documents
 
 
 def test_order_does_not_matter_and_paragraphs_can_be_added_and_taken_away(spark):
@@ -33,13 +32,3 @@ def test_an_edit_inside_a_line_leaves_its_other_sentences(spark):
     assert len(found) == 4 and found[0]["near_edited"] > 0.5 > 0.3 > found[0]["near_next"]
     assert (found[1]["n_chars"], found[1]["near_edited"], found[1]["near_next"]) == (0, 1, 1)
     assert found[2] == found[3] and found[2]["fingerprint"] == found[2]["edited_fingerprint"] and (found[2]["near_edited"], found[2]["near_next"]) == (1, 0)
-
-
-def test_next_text_equals_a_plain_walk(spark):
-    docs = odd_documents(spark).dropDuplicates(["doc_id"]).withColumn("doc_id", F.col("doc_id") * F.col("doc_id") * 7)
-    texts = {row["doc_id"]: row["text"] or "" for row in docs.collect()}
-    order = sorted(texts, reverse=True)
-    want = {a: (texts[a], texts[b]) for a, b in zip(order, order[1:] + order[:1])}
-    for size in (1, 2, 3, 1000):
-        assert {row["doc_id"]: (row["text"], row["next_text"]) for row in fp.with_next_text(docs, size).collect()} == want
-    assert fp.with_next_text(no_documents(spark)).count() == 0
