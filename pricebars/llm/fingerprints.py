@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of a fingerprint. Each holds three lanes of 20 bits and counts modulo 2**60.
+#: Words of a fingerprint, a multiple of ``SHIFTS``. Each holds three lanes of 20 bits and counts modulo 2**60.
 WORDS = 64
+SHIFTS = 16
 LANE_BITS = 20
 LANES = 3
 LANE_ONES = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
@@ -30,16 +31,16 @@ def paragraphs(text: Column) -> Column:
 
 
 def fingerprint(parts: Column) -> Column:
-    """The sum of the vectors of an array of paragraphs, as an array of ``WORDS`` longs."""
+    """The sum of the vectors of an array of paragraphs, as an array of ``WORDS`` longs.
+
+    Each hash of a paragraph gives its bits to ``SHIFTS`` words, every bit to one lane.
+    """
     keys = F.transform(parts, lambda part: F.struct(F.xxhash64(part).alias("a"), F.xxhash64(F.lit("second"), part).alias("b")))
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(WORDS)),
-        lambda word: F.aggregate(
-            keys,
-            F.lit(0).cast("long"),
-            lambda total, key: (total + F.xxhash64(word, key["a"], key["b"]).bitwiseAND(F.lit(LANE_ONES))).bitwiseAND(F.lit(MODULUS_MASK)),
-        ),
-    )
+    hashes = F.transform(F.sequence(F.lit(1), F.lit(WORDS // SHIFTS)), lambda i: F.transform(keys, lambda key: F.xxhash64(i, key["a"], key["b"])))
+    bits = lambda value, shift: F.call_function("shiftrightunsigned", value, shift).bitwiseAND(F.lit(LANE_ONES))
+    total = lambda values, shift: F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + bits(value, shift))
+    words = F.transform(hashes, lambda values: F.transform(F.sequence(F.lit(0), F.lit(SHIFTS - 1)), lambda shift: total(values, shift).bitwiseAND(F.lit(MODULUS_MASK))))
+    return F.flatten(words)
 
 
 def insert(held: Column, parts: Column) -> Column:
