@@ -88,6 +88,11 @@ def ma_crossover(spark: SparkSession, source_dir: str) -> DataFrame:
     ``sum7 / n7`` by cross-multiplication, so a flat price never crosses.
     """
     bars = _bars(spark, source_dir).select("symbol", "date", "price")
+    return _crossings(bars).select("symbol", "date", "direction", "ma5", "ma7")
+
+
+def _crossings(bars: DataFrame) -> DataFrame:
+    """The bars on which the averages cross, with ``direction`` and both averages."""
     out = windows.with_moving_average(windows.with_moving_average(bars, 5, out="ma5"), 7, out="ma7")
     w = windows.symbol_window()
     total = lambda n: F.sum("price").over(w.rowsBetween(1 - n, 0)).cast("decimal(30,4)")
@@ -98,9 +103,31 @@ def ma_crossover(spark: SparkSession, source_dir: str) -> DataFrame:
     direction = F.when((F.col("before") <= 0) & (F.col("side") > 0), F.lit("up")).when(
         (F.col("before") >= 0) & (F.col("side") < 0), F.lit("down")
     )
-    return out.withColumn("direction", direction).where(F.col("direction").isNotNull()).select(
-        "symbol", "date", "direction", "ma5", "ma7"
-    )
+    return out.withColumn("direction", direction).where(F.col("direction").isNotNull())
+
+
+def crossover_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per symbol, the gain from holding it only between upward and downward crossings, beside holding it throughout.
+
+    A position opens on an ``up`` crossing and closes on the next ``down``
+    one, or else on the symbol's latest date. Positions without two positive
+    prices are left out.
+    """
+    bars = _bars(spark, source_dir).select("symbol", "date", "price")
+    w = windows.symbol_window()
+    # Only a crossing that differs from the one before opens or closes anything.
+    turns = _crossings(bars).withColumn("earlier", F.lag("direction").over(w)).where(~F.col("direction").eqNullSafe(F.col("earlier")))
+    turns = turns.withColumn("close", F.lead(F.struct("price")).over(w)).where("direction = 'up'")
+    last = bars.groupBy("symbol").agg(F.max_by(F.struct("price"), "date").alias("last"))
+    held = symbol_summary(spark, bars).select("symbol", F.col("total_gain").alias("hold_gain")).join(last, "symbol")
+    positions = held.join(turns.select("symbol", F.col("price").alias("entry"), "close"), "symbol", "left").withColumn("exit", F.coalesce("close", "last")["price"])
+    valid = (F.col("entry") > 0) & (F.col("exit") > 0)
+    ratio = F.col("exit").cast("double") / F.col("entry").cast("double")
+    return positions.groupBy("symbol", "hold_gain").agg(
+        F.count_if(valid).alias("positions"),
+        F.count_if(valid & (F.col("exit") > F.col("entry"))).alias("wins"),
+        ((F.coalesce(F.product(F.when(valid, ratio)), F.lit(1.0)) - 1) * 100).alias("signal_gain"),
+    ).select("symbol", "positions", "wins", "signal_gain", "hold_gain")
 
 
 def recent_moving_avg(

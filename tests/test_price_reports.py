@@ -15,6 +15,7 @@ REPORTS = [
     "daily_change",
     "latest_snapshot",
     "ma_crossover",
+    "crossover_backtest",
     "recent_moving_avg",
     "recent_daily_change",
     "compact_history",
