@@ -24,10 +24,12 @@ from pyspark.sql import types as T
 from pricebars.sources import schemas
 
 PARTITION = "year"
-STORED = T.StructType(schemas.BARS.fields + [T.StructField(PARTITION, T.IntegerType())])
+# The request attempt that a bar was loaded from; NULL for bars from elsewhere.
+ORIGIN = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("attempt", T.IntegerType())])
+STORED = T.StructType(schemas.BARS.fields + ORIGIN.fields + [T.StructField(PARTITION, T.IntegerType())])
 # A staged batch: rows to write (``_row`` true) and keys to delete (``_row`` false).
 STAGED = T.StructType(
-    schemas.BARS.fields + [T.StructField("_row", T.BooleanType()), T.StructField(PARTITION, T.IntegerType())]
+    schemas.BARS.fields + ORIGIN.fields + [T.StructField("_row", T.BooleanType()), T.StructField(PARTITION, T.IntegerType())]
 )
 
 
@@ -67,6 +69,12 @@ def with_year(bars: DataFrame) -> DataFrame:
     return bars.withColumn(PARTITION, F.year("date"))
 
 
+def with_origin(bars: DataFrame) -> DataFrame:
+    """The stored columns of ``bars``, with a NULL origin where it has none."""
+    origin = [F.col(f.name) if f.name in bars.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in ORIGIN]
+    return bars.select(*schemas.BAR_COLUMNS, *origin)
+
+
 def _write_years(df: DataFrame, path: str, mode: str, dynamic: bool = True) -> None:
     """Write year partitions as files holding contiguous, sorted symbol ranges.
 
@@ -118,7 +126,7 @@ class PriceStore:
             empty = self.spark.createDataFrame([], STORED)
             empty.write.mode("errorifexists").partitionBy(PARTITION).parquet(self.path)
         if self.table:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED.fields)
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*schemas.BARS.fields, STORED[PARTITION]])
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.table} ({cols}) USING parquet "
                 f"PARTITIONED BY ({PARTITION}) LOCATION '{self.path}'"
@@ -127,8 +135,12 @@ class PriceStore:
         return self
 
     def read(self) -> DataFrame:
-        """The table as bars (the partition column dropped)."""
-        return self.spark.read.schema(STORED).parquet(self.path).drop(PARTITION)
+        """The table as bars."""
+        return self.spark.read.schema(STORED).parquet(self.path).select(*schemas.BAR_COLUMNS)
+
+    def read_years(self, years: list[int]) -> DataFrame:
+        """The bars of some years with the attempt that each was loaded from; other years are not read."""
+        return self.spark.read.schema(STORED).parquet(self.path).where(F.col(PARTITION).isin(years)).drop(PARTITION)
 
     def load_initial(self, bars: DataFrame) -> "PriceStore":
         """Write ``bars`` as the table's whole content (for a new or rebuilt table)."""
@@ -191,12 +203,10 @@ class PriceStore:
         # Rows to write and keys to delete are staged together in the shared
         # folder; the key check, the list of touched years and the rewrite all
         # read the staged copy, which also cuts lineage back to the source.
-        rows = with_year(rows.select(*schemas.BAR_COLUMNS)).withColumn("_row", F.lit(True))
+        rows = with_year(with_origin(rows)).withColumn("_row", F.lit(True))
         if remove is not None:
             gone = with_year(remove.select(*schemas.KEY))
-            for c in schemas.PRICE_COLUMNS:
-                gone = gone.withColumn(c, F.lit(None).cast(schemas.PRICE))
-            rows = rows.unionByName(gone.withColumn("_row", F.lit(False)))
+            rows = rows.unionByName(gone.withColumn("_row", F.lit(False)), allowMissingColumns=True)
         staged_path = new_job_folder(self.spark, "merge-batch")
         try:
             rows.write.mode("errorifexists").parquet(staged_path)

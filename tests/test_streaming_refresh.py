@@ -56,3 +56,31 @@ def test_late_first_attempt_changes_winners(spark, scratch_dir):
     q.awaitTermination()
     assert {(r.symbol, r.date): r.price for r in table.read().collect()} == got
     assert table.read().where(F.col("symbol") == "AAA").count() == 3
+
+
+def test_a_batch_reads_only_the_years_and_runs_it_touches(spark, scratch_dir):
+    landing, t = os.path.join(scratch_dir, "landing"), dt.datetime(2026, 1, 7, 18, 0)
+    base = spark.createDataFrame([("AAA", D(year, 6, 1), None, None, None, Decimal("5")) for year in (2024, 2025, 2026)], schemas.BARS)
+    table = st.PriceStore(spark, os.path.join(scratch_dir, "table")).load_initial(base)
+
+    def land(run_id, day, price):
+        row = (run_id, "AAA", 1, 200, _body({day: price}), t, t)
+        spark.createDataFrame([row], schemas.PAYLOADS).write.mode("append").parquet(landing)
+        ls.start_refresh(spark, landing, table, base, os.path.join(scratch_dir, "work"), os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+
+    land(1, "2025-06-02", "6")
+    # Text in place of a year's files, made up for the test: any job that reads this year fails.
+    for folder, _, names in os.walk(os.path.join(scratch_dir, "table", "year=2025")):
+        for name in names:
+            if name.endswith(".parquet"):
+                with open(os.path.join(folder, name), "w") as file:
+                    file.write("not a table")
+    land(2, "2026-06-02", "7")
+    assert {row["date"]: (row["price"], row["run_id"]) for row in table.read_years([2026]).collect()} == {
+        D(2026, 6, 1): (Decimal("5"), None),
+        D(2026, 6, 2): (Decimal("7"), 2),
+    }
+    log = ls.BatchLog(spark, os.path.join(scratch_dir, "work", "attempts"), by="run_id")
+    scan = log.read(only=[2])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_id" in scan
+    assert log.read(only=[2]).count() == 1
