@@ -230,13 +230,14 @@ def weekly_ranking_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def recent_weekly_ranking(spark: SparkSession, source_dir: str, weeks: int = RECENT_WEEKS) -> DataFrame:
     """Rank symbols by rounded weekly gain within the latest ``weeks`` year-weeks, newest first.
 
-    The week list is taken from the bars (a bounded top-``weeks`` list) and
-    semi-joined before the gains are aggregated, so only those weeks are
-    ranked.
+    The first day of these weeks is found from the dates alone. As a bound on
+    ``date`` it reaches the scan, so prices of older days are not read.
     """
-    bars = _bars(spark, source_dir).select("symbol", "date", "price").withColumn("week", calendar.year_week("date"))
-    recent = periods.latest_periods(bars, "week", weeks)
-    kept = periods.keep_periods(bars, recent, "week").drop("week")
+    bars = _bars(spark, source_dir).select("symbol", "date", "price")
+    weeks_of = bars.select("date", calendar.year_week("date").alias("week"))
+    recent = periods.latest_periods(weeks_of, "week", weeks)
+    start = periods.keep_periods(weeks_of, recent, "week").agg(F.min("date")).first()[0]
+    kept = bars.where(F.col("date") >= F.lit(start))
     r = periods.weekly_ranking_rows(kept, with_year=True, rounded=True, period_name="week")
     return r.select("week", "symbol", "weekly_gain", "rank_in_week").orderBy(
         F.col("week").desc(), "rank_in_week", "symbol"

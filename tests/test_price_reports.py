@@ -75,5 +75,5 @@ def test_ranks_do_not_depend_on_exchange_reuse(spark, sf_dir, name):
 def test_sql_over_store_takes_named_parameters(spark, sf_dir):
     sql = "SELECT count(*) AS n FROM stocks WHERE symbol = :symbol AND price > :floor"
     n = price_reports.sql_over_store(spark, sf_dir, sql, {"symbol": "ZQX", "floor": 0}).first().n
-    expected = price_reports.recent_moving_avg(spark, sf_dir, "ZQX", 10**9).where("price > 0").count()
+    expected = spark.read.parquet(f"{sf_dir}/price_history.parquet").where("symbol = 'ZQX' and price > 0").count()
     assert n == expected
