@@ -3,14 +3,15 @@
 Known formats are found by pattern and always reported. Looser candidates are
 judged by three labelers that each vote yes or no: a strict format, a list of
 known names, and the words before the span. Expectation-maximisation over all
-votes estimates how reliable each labeler is, and a classifier of the spans'
-form, trained on the votes so weighed, decides.
+votes estimates how reliable each labeler is for each kind of span, and a
+classifier for each kind, which sees the votes and the span's form, decides.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ _LOOSE = {
 _STRICT = re.compile(r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[^\x20]+(?:@|\(at\)|\[at\])[^\x20]+\.[A-Za-z]{2,}|\+[0-9][\x20().0-9-]{8,}")
 _CONTEXT = re.compile(rf"\b(?:{'|'.join(CONTEXT)})\b[^0-9A-Za-z]*(?:\w+[^0-9A-Za-z]+)?$", re.I)
 _NAMES = re.compile(rf"\b(?:{'|'.join(GIVEN_NAMES)})\b", re.I)
-N_FEATURES = 10
+N_LABELERS = 3
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -81,7 +82,7 @@ def known_formats(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str) -> list[dict]:
-    """Looser spans with their labelers' votes, as bits, and the features of their form."""
+    """Looser spans with their labelers' votes, as bits, and the features that the classifier sees: form and votes."""
     found = []
     for kind, pattern in _LOOSE.items():
         if (kind == "address" and "@" not in text and "at)" not in text and "at]" not in text) or (kind == "number" and not _DIGIT.search(text)):
@@ -90,13 +91,14 @@ def candidates(text: str) -> list[dict]:
             value, before = m[0], text[max(0, m.start() - 40) : m.start()]
             votes = (_STRICT.fullmatch(value) is not None) + 2 * (_NAMES.search(value) is not None) + 4 * (_CONTEXT.search(before) is not None)
             digits = len(_DIGIT.findall(value))
-            form = [kind == "address", kind == "name", digits / 10, len(value) / 20, value.count("-") / 2, value.count(".") / 2, value.count(" ") / 2, value[0] in "(+", "@" in value, digits in (9, 10, 11)]
-            found.append({"start": m.start(), "end": m.end(), "kind": KINDS.index(kind), "votes": votes, "form": [float(x) for x in form]})
+            form = [digits / 10, len(value) / 20, value.count("-") / 2, value.count(".") / 2, value.count(" ") / 2, value[0] in "(+", "@" in value, digits in (9, 10, 11)]
+            features = [float(x) for x in (*form, *(votes >> i & 1 for i in range(N_LABELERS)))]
+            found.append({"start": m.start(), "end": m.end(), "kind": KINDS.index(kind), "votes": votes, "features": features})
     return found
 
 
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32())])
-CANDIDATE = pa.struct([*SPAN, ("votes", pa.int32()), ("form", pa.list_(pa.float64()))])
+CANDIDATE = pa.struct([*SPAN, ("votes", pa.int32()), ("features", pa.list_(pa.float64()))])
 
 
 def with_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -115,47 +117,53 @@ def with_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
             yield [pa.array(base, pa.list_(SPAN)), pa.array(loose, pa.list_(CANDIDATE))]
 
     span = "start:int,end:int,kind:int"
-    return with_arrow_columns(docs, f"base array<struct<{span}>>, candidates array<struct<{span},votes:int,form:array<double>>>", run, (text_col,))
+    return with_arrow_columns(docs, f"base array<struct<{span}>>, candidates array<struct<{span},votes:int,features:array<double>>>", run, (text_col,))
 
 
-def estimate_reliability(counts: np.ndarray, labelers: int = 3, steps: int = 200) -> np.ndarray:
+def estimate_reliability(counts: np.ndarray, labelers: int = N_LABELERS, steps: int = 200) -> np.ndarray:
     """The probability that a span is personal data, for each pattern of votes, by expectation-maximisation.
 
     ``counts`` says how many spans got each pattern. Given the truth, labelers
-    vote independently. Weak priors hold each labeler to being right more
-    often than not.
+    vote independently, and at least half of each one's yes votes are right, so
+    that a yes never speaks against a span. The silence of a labeler that never
+    says yes tells nothing, and a span without any yes is not personal data.
     """
     votes = (np.arange(1 << labelers)[:, None] >> np.arange(labelers)) & 1
-    share, hit, false = 0.5, np.full(labelers, 0.7), np.full(labelers, 0.1)
+    votes = votes[:, counts @ votes > 0]
+    share, hit, false = 0.5, np.full(votes.shape[1], 0.7), np.full(votes.shape[1], 0.1)
     for _ in range(steps):
         yes = share * np.prod(np.where(votes, hit, 1 - hit), 1)
         no = (1 - share) * np.prod(np.where(votes, false, 1 - false), 1)
         truth = yes / (yes + no)
         on, off = counts * truth, counts * (1 - truth)
         share = (on.sum() + 1) / (counts.sum() + 2)
-        hit = (on @ votes + 7) / (on.sum() + 10)
-        false = (off @ votes + 1) / (off.sum() + 10)
+        wrong = np.minimum(off @ votes, counts @ votes / 2)
+        false = (wrong + 1) / (off.sum() + 10)
+        hit = np.maximum(np.minimum((counts @ votes - wrong + 7) / (on.sum() + 10), 0.99), false)
+    truth[0] = 0
     return truth
 
 
-def train(found: DataFrame, sample_rows: int = 20_000) -> list[float]:
-    """Weights of the span classifier, its constant last, from the output of ``with_candidates``.
+def train(found: DataFrame, sample_rows: int = 20_000) -> dict[int, list[float]]:
+    """Weights of each kind's classifier, its constant last, from the output of ``with_candidates``.
 
-    The labelers' reliability comes from all candidates, the classifier from at
-    most ``sample_rows`` of them, picked by hash. Without candidates all
-    weights are 0.
+    The labelers' reliability comes from all candidates of the kind, the
+    classifier from at most ``sample_rows`` of them, picked by hash. Kinds
+    that no labeler says yes to are left out.
     """
     spans = found.select("doc_id", F.explode("candidates").alias("span"))
-    counts = np.zeros(8)
-    for row in spans.groupBy("span.votes").count().collect():
-        counts[row["votes"]] = row["count"]
-    if not counts.sum():
-        return [0.0] * (N_FEATURES + 1)
-    truth = estimate_reliability(counts)
-    sample = spans.orderBy(F.xxhash64("doc_id", "span.start"), "doc_id", "span.start").limit(sample_rows).select("span.votes", "span.form").collect()
-    model = Logistic.fit(np.array([row["form"] for row in sample]), truth[[row["votes"] for row in sample]])
-    slopes = model.weights[:-1] / model.scale
-    return [*slopes.tolist(), float(model.weights[-1] - slopes @ model.mean)]
+    counts: dict[int, np.ndarray] = {}
+    for row in spans.groupBy("span.kind", "span.votes").count().collect():
+        counts.setdefault(row["kind"], np.zeros(1 << N_LABELERS))[row["votes"]] = row["count"]
+    weights = {}
+    for kind in sorted(kind for kind, seen in counts.items() if seen[1:].any()):
+        truth = estimate_reliability(counts[kind])
+        own = spans.where(F.col("span.kind") == kind)
+        sample = own.orderBy(F.xxhash64("doc_id", "span.start"), "doc_id", "span.start").limit(sample_rows).select("span.votes", "span.features").collect()
+        model = Logistic.fit(np.array([row["features"] for row in sample]), truth[[row["votes"] for row in sample]])
+        slopes = model.weights[:-1] / model.scale
+        weights[kind] = [*slopes.tolist(), float(model.weights[-1] - slopes @ model.mean)]
+    return weights
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", least: float = 0.5) -> DataFrame:
@@ -168,10 +176,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", least: float = 0
     """
     work_root(docs.sparkSession)
     found = with_candidates(docs, text_col).checkpoint()
-    *slopes, constant = train(found)
-    weights = F.array(*map(F.lit, slopes))
-    score = lambda span: F.aggregate(F.zip_with(span["form"], weights, lambda x, w: x * w), F.lit(constant), lambda a, b: a + b)
-    added = F.filter("candidates", lambda span: score(span) > float(np.log(least / (1 - least))))
+    bound = F.lit(float(np.log(least / (1 - least))))
+    passes = lambda span, slopes, constant: F.aggregate(F.zip_with(span["features"], F.array(*map(F.lit, slopes)), lambda x, w: x * w), F.lit(constant), lambda a, b: a + b) > bound
+    models = train(found)
+    added = F.filter("candidates", lambda span: reduce(lambda other, kind: F.when(span["kind"] == kind, passes(span, models[kind][:-1], models[kind][-1])).otherwise(other), models, F.lit(False)))
     plain = F.transform(added, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind")))
     in_order = lambda spans: F.array_sort(F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"))))
     return found.withColumn("spans", in_order(F.concat("base", plain))).withColumn("base", in_order(F.col("base"))).drop("candidates")
