@@ -57,21 +57,23 @@ class TextModel:
 def train_text_model(samples: DataFrame) -> TextModel:
     """Fit the text model on rows with ``text`` and ``lang``; NULL languages are left out.
 
-    Tasks count triples and Spark adds them up, so the driver gets at most
-    ``SLOTS`` counts for each language.
+    Each task counts the triples of all its rows and Spark adds them up, so
+    the driver gets at most ``SLOTS`` counts for each language.
     """
     samples = samples.where("lang is not null").select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
-            for lang in sorted(set(langs)):
-                counts = np.zeros(SLOTS, np.int64)
+            for lang in set(langs):
+                counts = totals.setdefault(lang, np.zeros(SLOTS, np.int64))
                 for data, _ in text_chunks(batch.column("text").filter(pa.array(langs == lang))):
                     if len(data) > 2:
                         counts += np.bincount(trigrams(data), minlength=SLOTS)
-                slots = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slots), pa.string()), pa.array(slots), pa.array(counts[slots])], ["lang", "slot", "n"])
+        for lang, counts in totals.items():
+            slots = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slots), pa.string()), pa.array(slots), pa.array(counts[slots])], ["lang", "slot", "n"])
 
     counts = samples.mapInArrow(run, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())

@@ -140,9 +140,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
 
 
-def page_languages(spark: SparkSession, source_dir: str, train_rows: int = 5000) -> DataFrame:
-    """The language of each web page. The text model is trained on at most ``train_rows`` documents."""
-    model = language.train_text_model(sample_by_id(read_documents(spark, source_dir).select("doc_id", "text", "lang"), train_rows))
+def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each web page. The text model is trained on all documents, so it knows rare languages too."""
+    model = language.train_text_model(read_documents(spark, source_dir))
     return language.identify(spark.read.parquet(f"{source_dir}/pages.parquet"), model)
 
 

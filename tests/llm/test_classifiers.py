@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pricebars.llm import language, quality
+from pricebars.llm import language, quality, reports
 from tests.llm.rows import COLUMNS, no_documents, odd_documents
 
 # Made-up text: words drawn from a short list, and junk made from the same words.
@@ -51,6 +51,18 @@ def test_language_weighs_text_against_other_evidence(spark):
     assert (names[200], names[201], names[202]) == ("en", "de", "en") and names[203] in ("de", "en")
 
 
+def test_a_language_of_one_document_in_many_is_known(spark, scratch_dir):
+    n, finnish = 20_000, "ihmiset ja joki olivat siellä heidän kanssaan"
+    by_hash = F.xxhash64("id").desc()
+    rare = spark.range(n).orderBy(by_hash).first()["id"]
+    is_rare = F.col("id") == rare
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.when(is_rare, finnish).otherwise("the people and the river").alias("text"), F.when(is_rare, "fi").otherwise("en").alias("lang"))
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    pages = [(1, "https://a.example.com/", f"<p>{finnish}</p>"), (2, "https://b.example.org/", "<p>the people and the river</p>")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    assert {row["page_id"]: row["lang"] for row in reports.page_languages(spark, scratch_dir).collect()} == {1: "fi", 2: "en"}
+
+
 def test_language_without_pages_or_samples(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     model = language.train_text_model(spark.createDataFrame([], "lang string, text string"))
