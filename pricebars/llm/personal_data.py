@@ -37,7 +37,14 @@ GIVEN_NAMES = "Alice Anna Antonio Carlos Carmen Charles Claire David Emma Franci
 #: Words that announce personal data, in lower case.
 CONTEXT = "address adresse call card carte contact contacto correo courriel dirección email karte kontakt mail mobile móvil name nom nombre phone ssn tarjeta tel telefon teléfono téléphone".split()
 
-_NAME = rf"\b(?:{'|'.join(GIVEN_NAMES)})\x20[A-ZÀ-Þ][a-zß-ÿ]+\b"
+_GIVEN = "|".join(GIVEN_NAMES)
+_UPPER = "".join(filter(str.isupper, map(chr, range(1 << 16))))
+_WORD = rf"[{_UPPER}][^\W\d_]*+(?:['’-][^\W\d_]++)*+(?!\w)"
+_INITIALS = rf"(?:[{_UPPER}]\.\x20)*"
+#: Words that neither announce a name nor start one that is listed, so that "Dear Anna Smith" gives "Anna Smith".
+_OTHER = rf"(?!(?:{_GIVEN}|(?i:{'|'.join(CONTEXT)}))\b){_WORD}"
+#: Two or more capitalised words in a row.
+_NAME = rf"\b(?:(?:(?:{_GIVEN})\x20)+{_INITIALS}{_WORD}|{_OTHER}(?:\x20{_INITIALS}{_OTHER})++)"
 _LOOSE = {
     "address": re.compile(r"[A-Za-z0-9._%+-]{1,64}\x20?(?:\(at\)|\[at\]|@)\x20?[A-Za-z0-9-]{1,63}(?:(?:\.|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]{1,63})+"),
     "number": re.compile(r"(?<![0-9A-Za-z.])[(+]?[0-9][0-9()\x20./-]{5,20}[0-9](?![0-9A-Za-z])"),
