@@ -7,12 +7,13 @@ page with compact columns: counts, ids and digests rather than texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.llm import byte_bpe, exact_dedup, fingerprints, language, mixing, personal_data, quality, secret_scan, simhash, token_counts
+from pricebars.llm import byte_bpe, clustering, decontamination, exact_dedup, fingerprints, language, mixing, personal_data, quality, secret_scan, simhash, token_counts
 from pricebars.sources.store import work_root
 
 
@@ -156,3 +157,33 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
         personal_data.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of each document that lie in passages of ten words from the test items, and the items they come from."""
+    docs = read_documents(spark, source_dir).select("doc_id", "text")
+    found = decontamination.find_overlaps(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long"),
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str, dims: int = 64) -> DataFrame:
+    """The cluster of each embedding, how far it is from the centre, and how tight its cluster and all of them are."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found, centroids = clustering.cluster_vectors(vectors, dims, seed=3)
+    inertia = {row["cluster"]: row["inertia"] for row in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    look_up = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        look_up([inertia.get(i, 0) for i in range(len(centroids))], "bigint").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"),
+        look_up([hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids], "string").alias("centroid_sha256"),
+    )
