@@ -41,6 +41,7 @@ JSON_SPACE = " \t\r\n"
 STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": schemas.CORRUPT, "mode": "PERMISSIVE"}
 
 _SERIES_TEXT = "struct<`Time Series (Daily)`: string>"
+_SERIES_OBJECT = "struct<`Time Series (Daily)`: struct<any: string>>"
 
 
 def _col(c) -> Column:
@@ -78,10 +79,6 @@ def entry_is_valid(date_text, fields) -> Column:
     return ok
 
 
-def _object_text_is_object(text) -> Column:
-    return F.json_object_keys(text).isNotNull()
-
-
 def payload_status(http_status="http_status", body="body", parsed="parsed") -> Column:
     """Classify one landed attempt (see the module docstring)."""
     status, b, p = _col(http_status), _col(body), _col(parsed)
@@ -98,8 +95,8 @@ def payload_status(http_status="http_status", body="body", parsed="parsed") -> C
     is_json = F.from_json(b, f"struct<`{schemas.CORRUPT}`: string>", STRICT_JSON)[schemas.CORRUPT].isNull()
     # Only evaluated for bodies the single parse flagged: a valid object whose
     # series (or one of its entries) has the wrong shape.
-    series_text = F.from_json(b, _SERIES_TEXT)[schemas.SERIES_KEY]
-    series_is_object = F.coalesce(_object_text_is_object(series_text), F.lit(False))
+    # A struct takes any object, but not a string that spells one.
+    series_is_object = F.from_json(b, _SERIES_OBJECT, STRICT_JSON)[schemas.SERIES_KEY].isNotNull()
     all_valid = F.forall(F.map_entries(series), lambda e: entry_is_valid(e["key"], e["value"]))
     return (
         F.when(status.isNull() | (status >= 400), F.lit(HTTP_ERROR))

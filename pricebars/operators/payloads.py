@@ -134,6 +134,16 @@ def resolve(outcomes: DataFrame, retries: int | Column = DEFAULT_RETRIES) -> Dat
     )
 
 
+def failure_reason() -> Column:
+    """Why a resolved request is not loadable: its usable response's defect, or the status of its last attempt."""
+    return F.when(F.col("outcome") == pf.BAD_BAR, F.lit(pf.BAD_BAR)).otherwise(F.coalesce("last_status", F.lit("no_attempt")))
+
+
+def failure_note() -> Column:
+    """The provider's note on a request that failed for want of a series."""
+    return F.when(failure_reason() == pf.NO_SERIES, F.col("last_note"))
+
+
 class UnusableResponses(RuntimeError):
     """A load that fails on error found requests without a usable response."""
 

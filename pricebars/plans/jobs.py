@@ -15,12 +15,14 @@ state sequential loading leaves.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.functions import payload as pf
-from pricebars.operators import merge
+from pricebars.operators import merge, spellings
 from pricebars.operators import payloads as ops
 from pricebars.plans import price_reports
 from pricebars.sources import store as st
@@ -28,6 +30,9 @@ from pricebars.sources import tables
 
 log = logging.getLogger(__name__)
 
+#: How many failures a load writes to the log; all of them are in its report.
+LOGGED_FAILURES = 20
+
 LOADED = "loaded"
 FAILED = "failed"
 
@@ -36,11 +41,15 @@ class RunFailed(RuntimeError):
     """A strict load found an unusable symbol in a run and wrote nothing for it."""
 
 
-def stage_landed(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFrame:
-    """Parse bodies once and keep the narrow result in ``folder``; returns the staged table."""
-    path = f"{folder}/landed"
-    ops.explode_landed(payloads).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+@contextmanager
+def staged_responses(spark: SparkSession, payloads: DataFrame) -> Iterator[DataFrame]:
+    """Parse bodies once and keep the narrow result in the shared folder until the block ends."""
+    path = st.new_job_folder(spark, "landed")
+    try:
+        ops.explode_landed(payloads).write.mode("errorifexists").parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        st.remove_job_folder(spark, path)
 
 
 def _request_bars(landed: DataFrame, requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -95,8 +104,9 @@ def lenient_plan(landed: DataFrame, requests: DataFrame):
     return report, batch
 
 
-def _persist_report(spark: SparkSession, report: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/report"
+def _persist_report(spark: SparkSession, report: DataFrame, job: str) -> DataFrame:
+    """``report`` written to a fresh folder of the job, and read back."""
+    path = f"{st.new_job_folder(spark, job)}/report"
     report.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -108,13 +118,12 @@ def load_strict(spark: SparkSession, payloads: DataFrame, store: st.PriceStore,
     Runs with a failure write nothing. With ``fail_on_error`` any failed run
     raises :class:`RunFailed` before anything is written.
     """
-    folder = st.new_job_folder(spark, "etl-strict")
-    landed = stage_landed(spark, payloads, folder)
-    report, batch = strict_plan(landed, retries)
-    report = _persist_report(spark, report, folder)
-    if fail_on_error and not report.where(F.col("outcome") == FAILED).isEmpty():
-        raise RunFailed(f"nothing was written: {ops.describe_failures(ops.resolve(ops.outcomes_of(landed), retries))}")
-    store.merge(batch)
+    with staged_responses(spark, payloads) as landed:
+        report, batch = strict_plan(landed, retries)
+        report = _persist_report(spark, report, "etl-strict")
+        if fail_on_error and not report.where(F.col("outcome") == FAILED).isEmpty():
+            raise RunFailed(f"nothing was written: {ops.describe_failures(ops.resolve(ops.outcomes_of(landed), retries))}")
+        store.merge(batch)
     total = report.agg(F.sum("rows_written")).first()[0] or 0
     log.info("strict load wrote %d rows", total)
     return report
@@ -122,12 +131,52 @@ def load_strict(spark: SparkSession, payloads: DataFrame, store: st.PriceStore,
 
 def load_lenient(spark: SparkSession, payloads: DataFrame, store: st.PriceStore) -> DataFrame:
     """Run the skipping flow over ``payloads`` into ``store``; returns the per-request report."""
-    folder = st.new_job_folder(spark, "etl-lenient")
-    landed = stage_landed(spark, payloads, folder)
     requests = payloads.select(*ops.REQUEST_KEY).distinct()
-    report, batch = lenient_plan(landed, requests)
-    report = _persist_report(spark, report, folder)
-    store.merge(batch, replace_missing=True)
+    with staged_responses(spark, payloads) as landed:
+        report, batch = lenient_plan(landed, requests)
+        report = _persist_report(spark, report, "etl-lenient")
+        store.merge(batch, replace_missing=True)
+    return report
+
+
+def ordered_plan(landed: DataFrame, retries: int | Column = ops.DEFAULT_RETRIES):
+    """The flow that stops at a run's first failure: (per-run report, batch of bars to write).
+
+    A run takes its symbols in the order in which they were first fetched,
+    ties by symbol. Those before its first request without a loadable
+    response are loaded; that request ends the run. The first failure of a
+    run is the least of its failed places, so no run is sorted.
+    """
+    placed = landed.groupBy(*ops.REQUEST_KEY).agg(F.struct(F.min("fetched_at").alias("fetched_at"), F.col("symbol")).alias("place"))
+    resolved = ops.resolve(ops.outcomes_of(landed), retries).join(placed, ops.REQUEST_KEY)
+    failed = F.when(F.col("outcome") != pf.OK, F.col("place"))
+    ends = resolved.groupBy("run_id").agg(
+        F.min(failed).alias("end"), F.min_by(F.struct("symbol", ops.failure_reason().alias("reason"), ops.failure_note().alias("note")), failed).alias("failure")
+    )
+    loaded = F.col("end").isNull() | (F.col("place") < F.col("end"))
+    requests = resolved.join(ends, "run_id").withColumn("loaded", loaded)
+    report = requests.groupBy("run_id").agg(
+        F.count_if("loaded").alias("loaded_symbols"),
+        F.coalesce(F.sum(F.when(F.col("loaded"), F.col("n_bars"))), F.lit(0)).cast("long").alias("rows_written"),
+        F.any_value("failure").alias("failure"),
+    )
+    report = report.select("run_id", "loaded_symbols", "rows_written", F.col("failure.symbol").alias("failed_symbol"), "failure.reason", "failure.note")
+    return report, _request_bars(landed, requests.where("loaded").select("run_id", "symbol", F.col("resolved_attempt").alias("attempt")))
+
+
+def load_in_order(spark: SparkSession, payloads: DataFrame, store: st.PriceStore, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
+    """Load each run symbol by symbol until its first failure; returns the per-run report.
+
+    Symbols loaded before a failure stay loaded, and the next run goes ahead.
+    The report names the symbol that ended a run, the reason and the
+    provider's note. Loading the same responses again changes nothing.
+    """
+    with staged_responses(spark, payloads) as landed:
+        report, batch = ordered_plan(landed, retries)
+        report = _persist_report(spark, report, "load-in-order")
+        store.merge(batch)
+    for row in report.where("failed_symbol is not null").orderBy("run_id").limit(LOGGED_FAILURES).collect():
+        log.warning("run %d ended at %s: %s %s", row.run_id, row.failed_symbol, row.reason, row.note or "")
     return report
 
 
@@ -138,9 +187,16 @@ def replay_runs(spark: SparkSession, payloads: DataFrame, runs: DataFrame, store
     take attempt 1 only and skip unusable symbols. Payload rows of runs
     missing from the log are ignored.
     """
-    folder = st.new_job_folder(spark, "load-all-runs")
     runs = runs.select("run_id", "flow", "retries")
-    landed = stage_landed(spark, payloads.join(runs.select("run_id"), "run_id", "left_semi"), folder)
+    with staged_responses(spark, payloads.join(runs.select("run_id"), "run_id", "left_semi")) as landed:
+        report, batch = replay_plan(landed, runs)
+        report = _persist_report(spark, report, "load-all-runs")
+        store.merge(batch)
+    return report
+
+
+def replay_plan(landed: DataFrame, runs: DataFrame):
+    """Every logged run by its own flow: (per-run report, batch of bars to write)."""
     outcomes = ops.outcomes_of(landed).join(runs, "run_id")
     current = outcomes.where(F.col("flow") == "current")
     resolved = ops.resolve(current, F.col("retries"))
@@ -162,12 +218,8 @@ def replay_runs(spark: SparkSession, payloads: DataFrame, runs: DataFrame, store
         F.count(F.when(~F.col("written"), F.lit(1))).alias("skipped_symbols"),
         F.coalesce(F.sum(F.when(F.col("written"), F.col("n_bars"))), F.lit(0)).cast("long").alias("rows_written"),
     ).join(runs.select("run_id", "flow"), "run_id")
-    report = _persist_report(
-        spark, report.select("run_id", "flow", "loaded_symbols", "skipped_symbols", "rows_written"), folder
-    )
-    batch = _request_bars(landed, requests.where("written"))
-    store.merge(batch)
-    return report
+    report = report.select("run_id", "flow", "loaded_symbols", "skipped_symbols", "rows_written")
+    return report, _request_bars(landed, requests.where("written"))
 
 
 def rebuild_plan(landed: DataFrame, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
@@ -256,10 +308,9 @@ def load_all_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rebuild_store_from_payloads(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
     """Write a fresh table from the kept payloads alone and return it."""
-    folder = st.new_job_folder(spark, "rebuild-store")
-    landed = stage_landed(spark, tables.read_payloads(spark, source_dir), folder)
-    store = st.PriceStore(spark, f"{folder}/price_table")
-    store.load_initial(rebuild_plan(landed, retries))
+    store = st.PriceStore(spark, st.new_job_folder(spark, "rebuild-store") + "/price_table")
+    with staged_responses(spark, tables.read_payloads(spark, source_dir)) as landed:
+        store.load_initial(rebuild_plan(landed, retries))
     return store.read()
 
 
@@ -271,35 +322,51 @@ def refresh_and_report(spark: SparkSession, source_dir: str, retries: int = ops.
     nothing.
     """
     store = _start_store(spark, source_dir, "refresh-and-report")
-    landed = stage_landed(spark, tables.read_payloads(spark, source_dir), st.new_job_folder(spark, "refresh-landed"))
-    store.merge(rebuild_plan(landed, retries))
-    log.info("%d requests were skipped", reject_report(spark, source_dir, retries).count())
+    with staged_responses(spark, tables.read_payloads(spark, source_dir)) as landed:
+        store.merge(rebuild_plan(landed, retries))
+        quarantine(spark, ops.resolve(ops.outcomes_of(landed), retries))
     return price_reports.latest_standing(spark, store.read())
 
 
 def store_reconciliation(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
     """Per symbol, compare the stored table with the table the payloads alone imply."""
-    folder = st.new_job_folder(spark, "store-reconciliation")
-    landed = stage_landed(spark, tables.read_payloads(spark, source_dir), folder)
-    return merge.reconcile(tables.read_price_history(spark, source_dir), rebuild_plan(landed, retries))
+    with staged_responses(spark, tables.read_payloads(spark, source_dir)) as landed:
+        compared = merge.reconcile(tables.read_price_history(spark, source_dir), rebuild_plan(landed, retries))
+        return _persist_report(spark, compared, "store-reconciliation")
 
 
-def reject_report(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
-    """Quarantine the run symbols a skipping load sets aside, with the reason; returns the quarantine."""
-    resolved = ops.resolve(ops.attempt_outcomes(tables.read_payloads(spark, source_dir)), retries)
+def quarantine(spark: SparkSession, resolved: DataFrame) -> DataFrame:
+    """Write the requests that a skipping load sets aside, with the reason, to a table of their own; returns it.
+
+    Its place and the first entries are logged.
+    """
     _, rejected = ops.apply_error_policy(resolved, "skip")
-    reason = (
-        F.when(F.col("outcome") == pf.BAD_BAR, F.lit(pf.BAD_BAR))
-        .when(F.col("last_status").isNull(), F.lit("no_attempt"))
-        .otherwise(F.col("last_status"))
-    )
-    out = rejected.select(
-        "run_id",
-        "symbol",
-        reason.alias("reason"),
-        F.when(reason == pf.NO_SERIES, F.col("last_note")).alias("note"),
-        "attempts",
-    )
     path = st.new_job_folder(spark, "quarantine") + "/rejected"
-    out.write.mode("errorifexists").parquet(path)
+    rejected.select("run_id", "symbol", ops.failure_reason().alias("reason"), ops.failure_note().alias("note"), "attempts").write.mode("errorifexists").parquet(path)
+    log.warning("skipped requests are listed in %s; the first: %s", path, ops.describe_failures(resolved, LOGGED_FAILURES) or "none")
     return spark.read.parquet(path)
+
+
+def reject_report(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
+    """Quarantine the run symbols a skipping load sets aside, with the reason; returns the quarantine."""
+    return quarantine(spark, ops.resolve(ops.attempt_outcomes(tables.read_payloads(spark, source_dir)), retries))
+
+
+def load_until_failure(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
+    """Load all runs into a copy of the stored table, each up to its first failure; returns the per-run report."""
+    store = _start_store(spark, source_dir, "load-until-failure")
+    return load_in_order(spark, tables.read_payloads(spark, source_dir), store, retries)
+
+
+def merge_symbol_spellings(spark: SparkSession, source_dir: str, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
+    """Rebuild the price table with histories under mistyped symbols folded into the listed ones; returns the table.
+
+    The list of folded spellings is written beside it.
+    """
+    folder = st.new_job_folder(spark, "merge-spellings")
+    stored = tables.read_price_history(spark, source_dir)
+    loaded = ops.resolved_bars(tables.read_payloads(spark, source_dir), retries)
+    sources = spellings.with_listed_symbol(st.with_origin(loaded).unionByName(st.with_origin(stored)), tables.read_watchlist(spark, source_dir))
+    sources.where("symbol != spelling").groupBy("symbol", "spelling").agg(F.count("*").alias("bars")).write.mode("errorifexists").parquet(f"{folder}/folded")
+    log.info("folded spellings are listed in %s/folded", folder)
+    return st.PriceStore(spark, f"{folder}/price_table").load_initial(spellings.merge_spellings(sources)).read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricebars.functions import calendar
 from pricebars.functions import payload as pf
-from pricebars.operators import counting
+from pricebars.operators import counting, daily_quota
 from pricebars.operators import payloads as ops
 from pricebars.sources import schemas, tables
 
@@ -256,3 +256,18 @@ def resolved_payload_span(spark: SparkSession, source_dir: str, retries: int = o
         F.first("stored_last").alias("stored_last"),
         F.count(F.when(newer, F.lit(1))).alias("new_bars"),
     )
+
+
+def fetch_plan(spark: SparkSession, source_dir: str, quota: int = 25, retries: int = ops.DEFAULT_RETRIES) -> DataFrame:
+    """On which day to fetch each listed symbol under the provider's daily quota, the stalest first.
+
+    A symbol takes as many requests as its latest run needed, so that there is room for retries.
+    """
+    stored = tables.read_price_history(spark, source_dir).groupBy("symbol").agg(F.max("date").alias("last_date"))
+    resolved = ops.resolve_attempts(_payloads(spark, source_dir), retries)
+    needed = resolved.groupBy("symbol").agg(F.max_by("attempts", "run_id").alias("attempts"))
+    listed = tables.read_watchlist(spark, source_dir).where(F.col("removed_on").isNull()).select("symbol")
+    rows = listed.join(stored, "symbol", "left").join(needed, "symbol", "left")
+    rows = rows.select("symbol", "last_date", F.greatest(F.coalesce("attempts", F.lit(1)), F.lit(1)).alias("requests"))
+    planned = daily_quota.plan_days(daily_quota.with_position(rows, ["last_date", "symbol"]), quota)
+    return planned.select("symbol", "last_date", "requests", F.col("position").cast("long"), F.col("plan_day").cast("long"))

@@ -303,6 +303,21 @@ def test_notes_must_be_strings(spark):
     assert [r.note for r in ops.error_notes(df).orderBy("attempt").collect()] == ["cap", bodies[1], "gone", "5", bodies[4]]
 
 
+def test_a_series_written_as_a_string_is_no_series(spark):
+    """Such a response is not usable, so a good second attempt is loaded."""
+    series = {"2026-06-01": {"1. open": "1", "2. high": "2", "3. low": "1", "4. close": "2"}}
+    at = dt.datetime(2026, 6, 2)
+    bodies = [{"Time Series (Daily)": text} for text in ("{}", "x", json.dumps(series))] + [{"Time Series (Daily)": {"2026-06-01": 5}}]
+    rows = [(i, "ABC", 1, 200, json.dumps(body), at, at) for i, body in enumerate(bodies)]
+    rows += [(i, "ABC", 2, 200, json.dumps({"Time Series (Daily)": series}), at, at) for i in range(3)]
+    payloads = spark.createDataFrame(rows, schemas.PAYLOADS)
+    statuses = {(r.run_id, r.attempt): r.status for r in ops.classify_payloads(payloads).collect()}
+    assert [statuses[i, 1] for i in range(4)] == ["no_series"] * 3 + ["bad_bar"]
+    store = st.PriceStore(spark, st.new_job_folder(spark, "string-series") + "/table").create()
+    report = jobs.load_strict(spark, payloads.where("run_id < 3"), store)
+    assert {r.outcome for r in report.collect()} == {"loaded"} and store.read().count() == 1
+
+
 def test_malformed_bodies(spark):
     # Made-up bodies that are not exactly one JSON object.
     bodies = ["{'Note': 'slow'}", '{"Note": "two\nlines"}', GOOD.replace('"', "'"), '{"a": 1}{"b": 2}', '{"a": 1} tail', '[{"a": 1}]', '"text"', "", "null", '{"a": {"b":', "<html><head>"]

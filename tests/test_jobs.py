@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebars.operators import payloads as ops
-from pricebars.plans import jobs
+from pricebars.operators import spellings
+from pricebars.plans import jobs, payload_reports
 from pricebars.sources import store as st
 from pricebars.sources import tables
 from tests import payload_model as m
@@ -215,3 +216,77 @@ def test_create_price_table_keeps_data(spark, case, scratch_dir):
     fresh = st.PriceStore(spark, os.path.join(scratch_dir, "t")).create()
     assert fresh.read().count() == 0
     assert fresh.read().schema.simpleString() == tables.read_price_history(spark, folder).schema.simpleString()
+
+
+def test_runs_load_until_their_first_failure(spark, case):
+    folder, rows, stored, _ = case
+    first_fetch = {}
+    for r in rows:
+        key = (r["run_id"], r["symbol"])
+        first_fetch[key] = min(first_fetch.get(key, r["fetched_at"]), r["fetched_at"])
+    resolved, bars = m.resolve(rows, 3), _bars_by_attempt(rows)
+    expected, chosen = [], {}
+    for run in sorted({run for run, _ in resolved}):
+        loaded, written, failure = 0, 0, (None, None, None)
+        for _, symbol in sorted((at, symbol) for (own, symbol), at in first_fetch.items() if own == run):
+            found = resolved[(run, symbol)]
+            if found["outcome"] != "ok":
+                reason = "bad_bar" if found["outcome"] == "bad_bar" else found["last_status"] or "no_attempt"
+                failure = (symbol, reason, found["last_note"] if reason == "no_series" else None)
+                break
+            loaded, written = loaded + 1, written + found["n_bars"]
+            attempt = (run, symbol, found["resolved_attempt"])
+            chosen[attempt] = bars[attempt]
+        expected.append((run, loaded, written, *failure))
+    store = st.copy_of(spark, tables.read_price_history(spark, folder), "until-failure-test")
+    for _ in range(2):
+        report = jobs.load_in_order(spark, tables.read_payloads(spark, folder), store)
+        assert_same_rows(rows_of_spark(report, report.columns), expected)
+        assert_same_rows(_table_rows(store.read()), _overlay(stored, chosen))
+
+
+def test_spellings_are_folded_into_listed_symbols(spark, case):
+    folder, rows, stored, _ = case
+    listed = {row["symbol"] for row in tables.read_watchlist(spark, folder).collect()}
+    plain = lambda text: text.strip(" \t\r\n").upper()
+    fold = lambda text: text if text in listed else min([s for s in listed if plain(s) == plain(text)], default=text)
+    bars, best = _bars_by_attempt(rows), {}
+    sources = [((symbol, date), values, None) for (symbol, date), values in stored.items()]
+    for (run, symbol), found in m.resolve(rows, 3).items():
+        if found["outcome"] == "ok":
+            sources += [((symbol, date), values, run) for date, values in bars[(run, symbol, found["resolved_attempt"])].items()]
+    for (symbol, date), values, run in sources:
+        new = fold(symbol)
+        order = (run is None, -(run or 0), symbol != new, symbol)
+        if (new, date) not in best or order < best[(new, date)][0]:
+            best[(new, date)] = (order, values)
+    assert_same_rows(_table_rows(jobs.merge_symbol_spellings(spark, folder)), [key + tuple(values) for key, (_, values) in best.items()])
+
+
+def test_the_latest_run_wins_among_spellings(spark):
+    """Rows made up for the test: one stock under four spellings, and an unlisted one."""
+    rows = [("abc", 1, 3, 10), ("ABC ", 1, 4, 11), ("ABC", 1, None, 12), ("ABC", 2, 4, 13), ("\tAbc", 2, 4, 14), ("abc", 3, 2, 15), ("Abc", 3, 2, 16), ("xyz", 1, 1, 17)]
+    bars = spark.createDataFrame(rows, "symbol string, day int, run_id long, price int")
+    bars = bars.select("symbol", F.date_from_unix_date("day").alias("date"), "run_id", "price", *[F.lit(None).alias(name) for name in ("open", "high", "low")])
+    listed = spark.createDataFrame([("ABC",), ("aBc",)], "symbol string")
+    merged = spellings.merge_spellings(spellings.with_listed_symbol(bars, listed))
+    assert sorted((row["symbol"], row["date"].day - 1, row["price"]) for row in merged.collect()) == [("ABC", 1, 11), ("ABC", 2, 13), ("ABC", 3, 16), ("xyz", 1, 17)]
+
+
+def test_fetch_plan_keeps_the_quota(spark, case):
+    folder, rows, stored, _ = case
+    last, needed = {}, {}
+    for symbol, date in stored:
+        last[symbol] = max(last.get(symbol, date), date)
+    for (run, symbol), found in sorted(m.resolve(rows, 3).items()):
+        needed[symbol] = max(1, found["attempts"])
+    listed = [r["symbol"] for r in tables.read_watchlist(spark, folder).collect() if r["removed_on"] is None]
+    expected, day, used = [], 1, 0
+    for position, symbol in enumerate(sorted(listed, key=lambda s: (s in last, last.get(s), s) if s in last else (False, s)), 1):
+        n = needed.get(symbol, 1)
+        if used + n > 25:
+            day, used = day + 1, 0
+        used += n
+        expected.append((symbol, last.get(symbol), n, position, day))
+    plan = payload_reports.fetch_plan(spark, folder)
+    assert_same_rows(rows_of_spark(plan, plan.columns), expected)

@@ -48,8 +48,8 @@ def test_bars_cross_one_exchange(spark, sf_dir):
     assert _plan(payload_reports.latest_bar_per_key(spark, sf_dir)).count("Exchange hashpartitioning") == 1
 
 
-def test_loads_set_other_attempts_aside_before_reducing(spark, sf_dir, scratch_dir):
-    landed = jobs.stage_landed(spark, tables.read_payloads(spark, sf_dir), scratch_dir)
-    accepted = landed.where("attempt = 1").select("run_id", "symbol", "attempt").distinct()
-    plan = jobs._request_bars(landed, accepted)._jdf.queryExecution().optimizedPlan().toString()
+def test_loads_set_other_attempts_aside_before_reducing(spark, sf_dir):
+    with jobs.staged_responses(spark, tables.read_payloads(spark, sf_dir)) as landed:
+        accepted = landed.where("attempt = 1").select("run_id", "symbol", "attempt").distinct()
+        plan = jobs._request_bars(landed, accepted)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate [symbol") < plan.index("Join LeftSemi")

@@ -40,6 +40,8 @@ REPORTS = [
     "watchlist_staleness",
     "daily_change_quantiles",
     "weekly_gain_quartiles",
+    "risk_report",
+    "momentum_backtest",
 ]
 
 
