@@ -12,19 +12,16 @@ from __future__ import annotations
 
 import base64
 import heapq
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 
 from pricebars.llm.arrow_text import text_chunks, with_arrow_columns
 
-#: White space as the split pattern's \\s has it.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-
 # Character symbols. An apostrophe that may start a contraction is SHORT ('s) or LONG ('re);
 # white space before other text is GLUE (a space, which joins what follows) or LAST.
 LETTER, NUMBER, SIGN, SHORT, LONG, GLUE, LAST, SPACE = range(8)
@@ -43,12 +40,22 @@ CONTINUES = {
 }
 
 
+def characters_like(pattern: str) -> np.ndarray:
+    """All code points that one character of a pattern matches in the tokenizer library, whose Unicode version counts.
+
+    With a vocabulary of single bytes, encoding keeps what the pattern matches and drops the rest.
+    """
+    library = tiktoken.Encoding("characters", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    return np.frombuffer(library.decode_bytes(library.encode_ordinary(everything)).decode().encode("utf-32-le"), np.uint32)
+
+
 @lru_cache(maxsize=1)
 def character_symbols() -> np.ndarray:
-    """The symbol of every code point by its Unicode category."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(i))[0], SIGN) for i in range(0x110000)), np.uint8, 0x110000)
-    table[WHITE_SPACE] = SPACE
+    """The symbol of every code point."""
+    table = np.full(0x110000, SIGN, np.uint8)
+    for pattern, symbol in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", SPACE)):
+        table[characters_like(pattern)] = symbol
     return table
 
 

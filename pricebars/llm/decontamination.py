@@ -50,7 +50,7 @@ def item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return spans.select("item_id", "n", "hash", gram().alias("gram")).groupBy("n", "hash", "gram").agg(F.collect_set("item_id").alias("items"))
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_rows: int = 500_000) -> DataFrame:
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_rows: int = 500_000, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_words`` and ``items``.
 
     ``docs`` has ``text``, ``benchmark`` has ``item_id`` and ``text``. A
@@ -63,10 +63,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
 
     The table of windows is broadcast up to ``broadcast_rows`` rows. A larger
     one is joined by the windows' words instead, with the same result.
+    Without ``keep_text``, only the other columns of ``docs`` are returned and
+    texts don't leave the task that reads them.
     """
     known = item_windows(benchmark, window_words)
     sizes = known.agg(F.count("*").alias("rows"), F.array_sort(F.collect_set("n")).alias("lengths")).first()
-    kept = [f"`{name}`" for name in docs.columns if name.lower() not in ("n_words", "hit_words", "items")]
+    replaced = {"n_words", "hit_words", "items"} | (set() if keep_text else {"text"})
+    kept = [f"`{name}`" for name in docs.columns if name.lower() not in replaced]
     rows = docs.select(F.struct(*kept).alias("doc"), words_of(F.col("text")).alias("words")).withColumn("row", F.monotonically_increasing_id())
     rows = rows.withColumn("hashes", word_hashes("words"))
     # One entry without words stands for the document itself, so that it is in the result without being read again.

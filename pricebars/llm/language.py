@@ -21,7 +21,9 @@ from pricebars.llm.arrow_text import text_chunks, with_arrow_columns
 from pricebars.sources.store import work_root
 
 SLOTS = 1 << 15
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+_OPENING = re.compile(r"<(?:(!--)|(script|style)\b)?", re.I)
+#: What ends a comment, a script and a style sheet.
+_CLOSING = {"!--": re.compile("-->"), "script": re.compile(r"</script\s*+>", re.I), "style": re.compile(r"</style\s*+>", re.I)}
 _LOWER = np.arange(256, dtype=np.int64)
 _LOWER[65:91] += 32
 
@@ -57,10 +59,13 @@ class TextModel:
 def train_text_model(samples: DataFrame) -> TextModel:
     """Fit the text model on rows with ``text`` and ``lang``; NULL languages are left out.
 
+    ``lang`` counts by its primary code (``en`` for ``en-US``); values that are
+    no language codes are left out, so languages stay few.
     Each task counts the triples of all its rows and Spark adds them up, so
     the driver gets at most ``SLOTS`` counts for each language.
     """
-    samples = samples.where("lang is not null").select("lang", "text")
+    primary = F.lower(F.regexp_extract("lang", r"^\s*([A-Za-z]{2,3})(?:[-_].*)?\s*$", 1))
+    samples = samples.select(primary.alias("lang"), "text").where("lang != ''")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -83,8 +88,24 @@ def train_text_model(samples: DataFrame) -> TextModel:
 
 
 def visible_text(html: str) -> str:
-    """A page's text without markup, scripts and styles."""
-    return _HIDDEN.sub(" ", html)
+    """A page's text without markup, comments, scripts and styles.
+
+    What is never closed counts as a plain tag. Each kind's missing end is
+    looked for once, so broken pages take no longer than others.
+    """
+    kept, at, unclosed = [], 0, set()
+    while opening := _OPENING.search(html, at):
+        kind, end = (opening[1] or opening[2] or "").lower(), None
+        if kind and kind not in unclosed:
+            end = _CLOSING[kind].search(html, opening.end())
+            if not end:
+                unclosed.add(kind)
+        after = end.end() if end else html.find(">", opening.start()) + 1
+        if not after:
+            break
+        kept.append(html[at : opening.start()])
+        at = after
+    return " ".join([*kept, html[at:]])
 
 
 def page_evidence(pages: DataFrame, model: TextModel) -> DataFrame:

@@ -1,8 +1,10 @@
 """Personal data in texts, by patterns and by a classifier trained without labels.
 
 Known formats are found by pattern and always reported. Looser candidates are
-judged by three labelers that each vote yes or no: a strict format, a list of
-known names, and the words before the span. Expectation-maximisation over all
+judged by three labelers that each vote yes or no: the span's own form, a list
+of known names, and the words before the span. A name has no strict format; it
+is well-formed if it fills a field, that is, if punctuation or the line's end
+follows and not the rest of a sentence. Expectation-maximisation over all
 votes estimates how reliable each labeler is for each kind of span, and a
 classifier for each kind, which sees the votes and the span's form, decides.
 """
@@ -27,7 +29,8 @@ KINDS = ["email", "ip", "card", "phone", "address", "number", "name"]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A match can only begin where a run of digits does, so each run is read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
@@ -51,6 +54,7 @@ _LOOSE = {
     "name": re.compile(_NAME),
 }
 _STRICT = re.compile(r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[^\x20]+(?:@|\(at\)|\[at\])[^\x20]+\.[A-Za-z]{2,}|\+[0-9][\x20().0-9-]{8,}")
+_FIELD_END = re.compile(r"[^\S\n]?(?:[,;|(<\n]|\Z)")
 _CONTEXT = re.compile(rf"\b(?:{'|'.join(CONTEXT)})\b[^0-9A-Za-z]*(?:\w+[^0-9A-Za-z]+)?$", re.I)
 _NAMES = re.compile(rf"\b(?:{'|'.join(GIVEN_NAMES)})\b", re.I)
 N_LABELERS = 3
@@ -69,6 +73,12 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def is_octet(digits: str) -> bool:
+    """Whether a number of any length, leading zeros included, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def passes_luhn(digits: str) -> bool:
     """Whether the check digit of a card number is right."""
     doubled = [sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2]]
@@ -79,7 +89,7 @@ def known_formats(text: str) -> list[tuple[int, int, int]]:
     """Spans of the four known formats as (start, kind, end), in order; code points, end exclusive."""
     spans = [(start, 0, end) for start, end in emails(text)]
     if _DIGIT.search(text):
-        spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+        spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(is_octet(part) for part in m[0].split("."))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -96,7 +106,8 @@ def candidates(text: str) -> list[dict]:
             continue
         for m in pattern.finditer(text):
             value, before = m[0], text[max(0, m.start() - 40) : m.start()]
-            votes = (_STRICT.fullmatch(value) is not None) + 2 * (_NAMES.search(value) is not None) + 4 * (_CONTEXT.search(before) is not None)
+            well_formed = _FIELD_END.match(text, m.end()) if kind == "name" else _STRICT.fullmatch(value)
+            votes = (well_formed is not None) + 2 * (_NAMES.search(value) is not None) + 4 * (_CONTEXT.search(before) is not None)
             digits = len(_DIGIT.findall(value))
             form = [digits / 10, len(value) / 20, value.count("-") / 2, value.count(".") / 2, value.count(" ") / 2, value[0] in "(+", "@" in value, digits in (9, 10, 11)]
             features = [float(x) for x in (*form, *(votes >> i & 1 for i in range(N_LABELERS)))]
@@ -134,9 +145,12 @@ def estimate_reliability(counts: np.ndarray, labelers: int = N_LABELERS, steps:
     vote independently, and at least half of each one's yes votes are right, so
     that a yes never speaks against a span. The silence of a labeler that never
     says yes tells nothing, and a span without any yes is not personal data.
+    Where only one labeler ever says yes, nothing confirms it and no span is.
     """
     votes = (np.arange(1 << labelers)[:, None] >> np.arange(labelers)) & 1
     votes = votes[:, counts @ votes > 0]
+    if votes.shape[1] < 2:
+        return np.zeros(1 << labelers)
     share, hit, false = 0.5, np.full(votes.shape[1], 0.7), np.full(votes.shape[1], 0.1)
     for _ in range(steps):
         yes = share * np.prod(np.where(votes, hit, 1 - hit), 1)

@@ -1,8 +1,9 @@
 """Document quality by co-training two classifiers with separate views.
 
 One classifier sees only the text, the other only the page's metadata. Each
-round, both are fitted, and the pool documents that one of them is sure of
-become training rows of the other. Their calibrated outputs are then combined.
+round, both are fitted and score all documents without a label. Those that one
+of them is surest of become training rows of the other. The calibrated outputs
+are then combined.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricebars.llm.arrow_text import text_chunks, with_arrow_columns
 from pricebars.llm.simhash import word_spans
+from pricebars.sources.store import work_root
 
 #: Character classes whose neighbourhood describes a text; all other bytes share class 0.
 CLASSES = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".,;:", "!?", "'\"()-", "|", "*#$%&@<>{}[]=+/\\_~^`"]
@@ -104,60 +106,92 @@ class CoTrained:
         return sigmoid(total)
 
 
-def co_train(features: list[np.ndarray], labels: np.ndarray, rounds: int = 3, sure: float = 0.95, exchanged: int = 500) -> CoTrained:
-    """Fit both views. ``labels`` are 1, 0, or NaN for the pool.
+def fit_views(views: list[np.ndarray], labels: np.ndarray, taught: list[tuple[np.ndarray, np.ndarray]]) -> CoTrained:
+    """Fit both views on labelled rows and on what the other view has taught each.
 
-    Each fifth labelled row is held out for calibration. Per round and class,
-    each view passes on the ``exchanged`` pool rows that it is surest of, if
-    its probability is at least ``sure``. With labels of one class or none,
-    all documents get one score.
+    Each fifth labelled row is held out for calibration. With labels of one
+    class or none, all documents get one score.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    good = float((labels[known] == 1).sum())
-    prior = float(np.log((good + 1) / (len(known) - good + 1)))
-    if good in (0, len(known)):
-        flat = [Logistic(np.zeros(x.shape[1]), np.ones(x.shape[1]), np.zeros(x.shape[1] + 1)) for x in features]
+    good = float((labels == 1).sum())
+    prior = float(np.log((good + 1) / (len(labels) - good + 1)))
+    if good in (0, len(labels)):
+        flat = [Logistic(np.zeros(x.shape[1]), np.ones(x.shape[1]), np.zeros(x.shape[1] + 1)) for x in views]
         return CoTrained(flat, [Logistic(np.zeros(1), np.ones(1), np.array([0, prior]))] * 2, prior)
-    held = known[::5] if len(known) >= 50 else known
-    fitted = np.setdiff1d(known, held) if len(known) >= 50 else known
-    pool = np.flatnonzero(np.isnan(labels))
-    taught = [labels.copy(), labels.copy()]
-    for turn in range(rounds + 1):
-        rows = [np.union1d(fitted, pool[~np.isnan(own[pool])]) for own in taught]
-        views = [Logistic.fit(x[at], own[at]) for x, own, at in zip(features, taught, rows)]
-        calibrations = [Logistic.fit(view.logit(x[held])[:, None], labels[held]) for view, x in zip(views, features)]
-        if turn == rounds or not len(pool):
-            break
-        for me, other in ((0, 1), (1, 0)):
-            p = sigmoid(calibrations[me].logit(views[me].logit(features[me][pool])[:, None]))
-            for label, certainty in ((1, p), (0, 1 - p)):
-                best = np.argsort(-certainty, kind="stable")[:exchanged]
-                taught[other][pool[best[certainty[best] >= sure]]] = label
-    return CoTrained(views, calibrations, prior)
-
-
-def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = 5000, pool_rows: int = 5000) -> CoTrained:
-    """Co-train on at most ``labelled_rows`` labelled and ``pool_rows`` other documents.
+    held = np.arange(len(labels)) % 5 == 0 if len(labels) >= 50 else np.ones(len(labels), bool)
+    fitted = ~held if len(labels) >= 50 else held
+    models = [Logistic.fit(np.vstack([x[fitted], more]), np.concatenate([labels[fitted], guess])) for x, (more, guess) in zip(views, taught)]
+    calibrations = [Logistic.fit(model.logit(x[held])[:, None], labels[held]) for model, x in zip(models, views)]
+    return CoTrained(models, calibrations, prior)
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 or 0); others are left out.
-    The rows are picked by hashed id, so the model is the same in every run.
+
+def features_of(docs: DataFrame, chosen: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """Both views' features and the ``label`` of the few ``chosen`` ids, in order of their ids.
+
+    Of rows that repeat an id, one counts.
     """
-    by_hash = lambda ids, rows: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
-    known = by_hash(known.join(docs.select("doc_id"), "doc_id", "left_semi"), labelled_rows)
-    pool = by_hash(docs.select("doc_id").where("doc_id is not null"), labelled_rows + pool_rows).withColumn("quality", F.lit(None).cast("double"))
-    picked = known.unionByName(pool).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    rows = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(picked), "doc_id")
+    columns = ["text", "source", "lang", "n_chars"]
+    rows = docs.select("doc_id", *columns).join(F.broadcast(chosen), "doc_id")
+    rows = rows.groupBy("doc_id", "label").agg(F.min(F.struct(*columns)).alias("row")).select("doc_id", "label", "row.*")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             views = content_features(batch.column("text")), metadata_features(batch)
             yield [pa.array([row.tobytes() for row in view], pa.binary()) for view in views]
 
-    found = with_arrow_columns(rows, "content binary, metadata binary", run, ("text", "source", "lang", "n_chars")).toPandas().sort_values("doc_id", kind="stable")
+    found = with_arrow_columns(rows, "content binary, metadata binary", run, tuple(columns)).toPandas().sort_values("doc_id", kind="stable")
     widths = N_CLASSES**2 + 2, SOURCE_SLOTS + LANG_SLOTS + SIZE_SLOTS
     views = [np.frombuffer(b"".join(found[name]), np.float64).reshape(-1, width) for name, width in zip(("content", "metadata"), widths)]
-    return co_train(views, found["label"].to_numpy(np.float64))
+    return views, found["label"].to_numpy(np.float64)
+
+
+def surest(docs: DataFrame, model: CoTrained, sure: float, exchanged: int) -> list[DataFrame]:
+    """For each view, the ids that it is surest of among all of ``docs``, with the ``label`` it gives them.
+
+    Per label, up to ``exchanged`` ids whose probability is at least ``sure``.
+    Every document is scored; only ids and probabilities are kept.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            views = content_features(batch.column("text")), metadata_features(batch)
+            yield [pa.array(sigmoid(c.logit(view.logit(x)[:, None]))) for view, c, x in zip(model.views, model.calibrations, views)]
+
+    scored = with_arrow_columns(docs, "content double, metadata double", run, ("text", "source", "lang", "n_chars")).checkpoint()
+    chosen = []
+    for view in ("content", "metadata"):
+        certainty = {1.0: F.col(view), 0.0: 1 - F.col(view)}
+        best = [
+            scored.where(p >= sure).groupBy("doc_id").agg(F.max(p).alias("p")).orderBy(F.desc("p"), F.xxhash64("doc_id"), "doc_id").limit(exchanged).select("doc_id", F.lit(label).alias("label"))
+            for label, p in certainty.items()
+        ]
+        chosen.append(best[0].unionByName(best[1]).groupBy("doc_id").agg(F.min("label").alias("label")))
+    return chosen
+
+
+def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = 5000, rounds: int = 3, sure: float = 0.95, exchanged: int = 500) -> CoTrained:
+    """Co-train on at most ``labelled_rows`` labelled documents and on all others.
+
+    ``labels`` has ``doc_id`` and ``quality`` (1 or 0); others are left out.
+    The rows are picked by hashed id, so the model is the same in every run.
+    Each round scores all documents without a label, and each view passes on
+    to the other, per class, the ``exchanged`` ids that it is surest of, if
+    its probability is at least ``sure``. Rows without an id are scored by the
+    result but not learned from; of rows that repeat an id, one counts.
+    """
+    work_root(docs.sparkSession)
+    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
+    picked = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
+    views, own = features_of(docs, picked)
+    nothing = [(np.zeros((0, x.shape[1])), np.zeros(0)) for x in views]
+    model = fit_views(views, own, nothing)
+    if len(set(own)) < 2:
+        return model
+    others = docs.select("doc_id", "text", "source", "lang", "n_chars").where("doc_id is not null").join(known, "doc_id", "left_anti")
+    for _ in range(rounds):
+        taught = [features_of(others, chosen) for chosen in surest(others, model, sure, exchanged)]
+        # Each view learns from its own features of the documents that the other one chose.
+        model = fit_views(views, own, [(taught[1][0][0], taught[1][1]), (taught[0][0][1], taught[0][1])])
+    return model
 
 
 def with_quality(docs: DataFrame, model: CoTrained) -> DataFrame:

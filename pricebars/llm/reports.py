@@ -162,7 +162,7 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of each document that lie in passages of ten words from the test items, and the items they come from."""
     docs = read_documents(spark, source_dir).select("doc_id", "text")
-    found = decontamination.find_overlaps(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    found = decontamination.find_overlaps(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"), keep_text=False)
     return found.select(
         "doc_id",
         F.col("n_words").cast("long"),

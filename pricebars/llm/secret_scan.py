@@ -107,34 +107,84 @@ def randomness(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.get(table, pair))
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", least_ratio: float = 10.0) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", least_ratio: float = 2.0) -> DataFrame:
     """``docs`` with ``base_secrets`` and ``secrets``, arrays of spans ordered by start and kind.
 
-    The first holds the known formats. The second adds candidates that touch
-    none of them and whose log-likelihood ratio is ``least_ratio`` or more.
+    The first holds the known formats. The second adds candidates that share
+    no character with them and whose log-likelihood ratio is ``least_ratio`` or more per character.
     Kinds are places in ``KINDS``; columns of these names are replaced. NULL
     and empty texts have no spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    free = lambda span: ~F.exists("base_secrets", lambda base: (base["start"] < span["end"]) & (span["start"] < base["end"]))
-    return (
+    inside = lambda span: F.substring("secrets_mask", span["start"] + 1, span["end"] - span["start"])
+    free = lambda span: ~F.contains(inside(span), F.lit(b"1"))
+    found = (
         docs.withColumn("base_secrets", known_secrets(text))
-        .withColumn("secrets", F.filter(matches(text, CANDIDATE, KINDS.index("random")), free))
-        .withColumn("secrets", F.filter("secrets", lambda span: randomness(span["value"], ratios) >= least_ratio))
-        .withColumn("secrets", F.array_sort(F.concat("base_secrets", "secrets")))
+        .withColumn("secrets", matches(text, CANDIDATE, KINDS.index("random")))
+        .withColumn("secrets", F.filter("secrets", lambda span: randomness(span["value"], ratios) >= least_ratio * F.length(span["value"])))
     )
+    # Masks of one kind at a time, as its spans don't overlap. Each takes time in proportion to the text.
+    for kind in range(len(PATTERNS)):
+        found = found.withColumn("secrets_known", F.filter("base_secrets", lambda span: span["kind"] == kind))
+        found = found.withColumn("secrets_mask", mask("secrets_known")).withColumn("secrets", F.filter("secrets", free))
+    found = found.withColumn("secrets", F.array_sort(F.concat("base_secrets", "secrets"))).drop("secrets_known", "secrets_mask")
+    # Rows pass a generator, so that a filter on the spans does not repeat the search for each of its parts.
+    return found.select(F.inline(F.array(F.struct(*[F.col(f"`{name}`") for name in found.columns]))))
+
+
+def mask(spans: str) -> Column:
+    """A byte for each character up to the end of the last span: 1 inside the spans, which are in order, and 0 elsewhere.
+
+    ``spans`` names a column: an expression would be worked out again for each span.
+    """
+    end_before = lambda i: F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
+    piece = lambda span, i: F.concat(F.repeat(F.lit("0"), span["start"] - end_before(i)), F.repeat(F.lit("1"), span["end"] - span["start"]))
+    return F.array_join(F.transform(spans, piece), "").cast("binary")
 
 
 def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Samples for ``train`` from texts: values of known formats, and the ordinary words around them."""
+    """Samples for ``train``: what secrets look like, and what ordinary identifiers do.
+
+    Values of known formats are secrets. As texts may hold few, each text also
+    gives a random key: its own digest in base 64 and in hexadecimal digits.
+
+    Ordinary are the words of the texts, and identifiers made of three words
+    in a row: paths, file names, constants, slugs and camel case. Dates,
+    versions and rule lines are ordinary as well.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     values = F.transform(
         known_secrets(text),
         lambda span: F.when(span["kind"] == 0, F.regexp_extract(span["value"], PATTERNS["assign"], 1)).otherwise(span["value"]),
     )
+    keys = F.array(F.base64(F.unhex(F.sha2(text, 256))), F.md5(text))
     words = F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]+(?:[_-][A-Za-z]+)*+(?![A-Za-z0-9+/_=-])"), F.lit(0))
-    label = lambda found, secret: docs.select(F.explode(found).alias("value"), F.lit(secret).alias("is_secret"))
-    return label(values, True).unionByName(label(words, False))
+    found = docs.select(F.concat(values, keys).alias("secrets"), words.alias("words"))
+    # Each 30th word begins a group of identifiers, so that these take about as much of the samples as the words.
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(30))
+    made = F.flatten(F.transform(starts, lambda i: identifiers("words", i)))
+    found = found.select("secrets", F.when(F.size("words") > 0, F.concat("words", made)).alias("ordinary"))
+    # A plain explode filters out empty arrays first, for which everything below would be worked out again.
+    label = lambda column, secret: found.select(F.explode_outer(column).alias("value"), F.lit(secret).alias("is_secret"))
+    return label("secrets", True).unionByName(label("ordinary", False))
+
+
+def identifiers(words: str, i: Column) -> Column:
+    """One identifier of each style from three words in a row, and numbered ones."""
+    three = F.slice(words, i + 1, 3)
+    day = F.date_add(F.lit("1990-01-01").cast("date"), (i * 37 + F.length(F.array_join(three, ""))) % 16000)
+    sign = F.substring(F.lit("=-_/+"), (i / 30).cast("int") % 4 + 1, F.lit(1))
+    return F.array(
+        F.array_join(three, "/"),
+        F.array_join(three, "_"),
+        F.upper(F.array_join(three, "_")),
+        F.lower(F.array_join(three, "-")),
+        F.array_join(F.transform(three, lambda word: F.initcap(word)), ""),
+        F.concat_ws("-", day.cast("string"), F.get(words, i)),
+        F.concat(F.lower(F.get(words, i)), F.date_format(day, "_yyyyMMdd_HHmmss")),
+        F.concat_ws("/", F.date_format(day, "yyyy/MM/dd"), F.lower(F.get(words, i))),
+        F.repeat(sign, 24),
+    )
 
 
 def span_list(spans: Column) -> Column:

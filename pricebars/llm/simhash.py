@@ -1,7 +1,7 @@
 """Near-duplicates by SimHash: documents whose fingerprints differ in few bits.
 
 Fingerprints are compared exactly, in tiles. A tile holds fingerprints with
-equal population counts in each of four 16-bit segments. As every differing
+equal population counts in each of eight 8-bit segments. As every differing
 bit changes one of these counts by one, two tiles whose counts differ by more
 than the allowed distance in total hold no near pair and are never brought
 together.
@@ -10,7 +10,6 @@ together.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,10 @@ from pricebars.llm.arrow_text import text_chunks
 from pricebars.sources.store import work_root
 
 SEED = 42
-SEGMENTS = 4
+#: More segments leave fewer pairs to compare, but each tile then has more others to meet.
+SEGMENTS = 8
+#: Above so many bits, a tile would meet too many others, and half the segments do.
+FINE_BITS = 3
 #: One digit of this base per segment count, with room for the largest allowed distance.
 DIGIT = 64
 MOST_BITS = 16
@@ -85,9 +87,14 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print long")
 
 
-def make_tiles(prints: DataFrame, size: int = 512) -> DataFrame:
+def segments_for(max_bits: int) -> int:
+    return SEGMENTS if max_bits <= FINE_BITS else SEGMENTS // 2
+
+
+def make_tiles(prints: DataFrame, segments: int = SEGMENTS, size: int = 512) -> DataFrame:
     """Distinct fingerprints packed into tiles: ``cell`` (segment counts), ``head`` (its first print) and ``prints``."""
-    counts = [F.bit_count(F.shiftrightunsigned("print", 16 * i).bitwiseAND(F.lit(0xFFFF))) for i in range(SEGMENTS)]
+    width = 64 // segments
+    counts = [F.bit_count(F.shiftrightunsigned("print", width * i).bitwiseAND(F.lit((1 << width) - 1))).cast("long") for i in range(segments)]
     cell = sum(((count + MOST_BITS) * DIGIT**i for i, count in enumerate(counts)), F.lit(0))
     ordered = prints.select(cell.cast("long").alias("cell"), "print").repartitionByRange("cell", "print").sortWithinPartitions("cell", "print")
 
@@ -102,9 +109,15 @@ def make_tiles(prints: DataFrame, size: int = 512) -> DataFrame:
     return ordered.mapInArrow(run, "cell long, head long, prints binary")
 
 
-def near_steps(max_bits: int) -> list[int]:
+def near_steps(max_bits: int, segments: int) -> list[int]:
     """Differences between the cells of tiles that may hold near pairs, each pair of cells once."""
-    steps = [sum(d * DIGIT**i for i, d in enumerate(deltas)) for deltas in product(range(-max_bits, max_bits + 1), repeat=SEGMENTS) if sum(map(abs, deltas)) <= max_bits]
+    steps = {0: 0}  # the fewest differing bits by difference
+    for i in range(segments):
+        reached = dict(steps)
+        for step, bits in steps.items():
+            for more in range(1, max_bits - bits + 1):
+                reached[step + more * DIGIT**i] = reached[step - more * DIGIT**i] = bits + more
+        steps = reached
     return sorted(step for step in steps if step >= 0)
 
 
@@ -129,7 +142,7 @@ def spanning_links(left: np.ndarray, right: np.ndarray, max_bits: int) -> list[t
 
 def near_links(tiles: DataFrame, max_bits: int) -> DataFrame:
     """Pairs ``a``, ``b`` of near fingerprints that connect all that are near, chains included."""
-    left = tiles.select(F.explode(F.array(*map(F.lit, near_steps(max_bits)))).alias("step"), (F.col("cell") + F.col("step")).alias("cell"), F.col("head").alias("left_head"), F.col("prints").alias("left"))
+    left = tiles.select(F.explode(F.array(*map(F.lit, near_steps(max_bits, segments_for(max_bits))))).alias("step"), (F.col("cell") + F.col("step")).alias("cell"), F.col("head").alias("left_head"), F.col("prints").alias("left"))
     right = tiles.select("cell", "head", F.col("prints").alias("right"))
     pairs = left.join(right, "cell").where("step != 0 or left_head <= head").select("left", "right")
 
@@ -179,7 +192,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 3)
     prints = fingerprints(docs, shingle_words).checkpoint()
     groups = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     # Tiles are kept in the shared folder: cut anew, their bounds could move between the two sides of the join.
-    roots = connected(near_links(make_tiles(groups.select("print")).checkpoint(), max_bits))
+    roots = connected(near_links(make_tiles(groups.select("print"), segments_for(max_bits)).checkpoint(), max_bits))
     placed = groups.join(roots, groups["print"] == roots["node"], "left").select("print", F.coalesce("root", "print").alias("root"), "first_id")
     names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = placed.join(names, "root").select("print", "component_id")

@@ -1,4 +1,5 @@
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -68,3 +69,36 @@ def test_language_without_pages_or_samples(spark):
     model = language.train_text_model(spark.createDataFrame([], "lang string, text string"))
     assert language.identify(none, model).count() == 0
     assert language.identify(spark.createDataFrame([(1, "u", "h")], none.schema), model).first()["lang"] is None
+
+
+def test_a_rare_kind_of_page_takes_part_in_co_training(spark):
+    """Junk on one rare site, none of it labelled, is known by its text and teaches the metadata view the site."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(20_000):
+        rare, junk = i % 400 == 7, i % 400 == 7 or i < 300 and i % 2 == 0
+        words = " ".join(rng.choices(WORDS, k=12))
+        text = "!! ".join(words.upper().split()) if junk else words.capitalize() + "."
+        rows.append((i, text, "en", "rare" if rare else f"s{i % 3}", len(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(8)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300) if i % 400 != 7], "doc_id long, quality int")
+    model = quality.train(docs, labels)
+    pages = [(0, "", "en", "rare", 80), (1, "", "en", "s1", 80)]
+    found = quality.with_quality(spark.createDataFrame(pages, docs.schema), model)
+    scores = {row["doc_id"]: row["quality_score"] for row in found.collect()}
+    assert scores[0] < scores[1] - 0.2
+
+
+def test_broken_markup_takes_no_longer_than_other_pages():
+    parts = "<!-- a ", "<script> b ", "<style c ", "<", "</script ", "text "
+    for part in parts:
+        page = part * (1_000_000 // len(part))
+        started = time.perf_counter()
+        language.visible_text(page)
+        assert time.perf_counter() - started < 2
+    assert language.visible_text("a<!-- b > -->c<SCRIPT>d</script >e<p f>g <!-- h>i < 5").split() == ["a", "c", "e", "g", "i", "<", "5"]
+
+
+def test_languages_go_by_their_primary_code(spark):
+    rows = [("en-US", "the river"), ("EN", "the people"), ("de_AT", "der fluss")] + [(f"value {i}", "x y z") for i in range(5000)]
+    assert language.train_text_model(spark.createDataFrame(rows, "lang string, text string")).languages == ["de", "en"]

@@ -1,4 +1,5 @@
 import os
+import unicodedata
 
 import pyarrow as pa
 import sentencepiece
@@ -20,6 +21,17 @@ def test_encoding_equals_the_tiktoken_library():
     assert words.decode(ids, ends).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_split_as_the_library_does():
+    words = byte_bpe.Vocabulary(byte_bpe.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken"), cache_size=1000)
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=words.ranks, special_tokens={})
+    surrogates = range(0xD800, 0xE000)
+    # Most characters are in large blocks of one class, so the edges of all blocks are tried, and some from inside.
+    kinds = [unicodedata.category(chr(i)) for i in range(0x110000)]
+    points = [i for i in range(0x110000) if i not in surrogates and (i % 97 == 0 or kinds[i] != kinds[i - 1] or (kinds[i] == "Cn" and i < 0x32400))]
+    texts = [f"a{chr(i)}b 1{chr(i)}2 {chr(i)}" for i in points]
+    assert words.encode(pa.array(texts))[0].to_pylist() == library.encode_ordinary_batch(texts)
+
+
 def test_encoding_round_trip_of_odd_rows(spark):
     ranks = byte_bpe.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
     docs = odd_documents(spark).withColumnRenamed("kept", "token_ids")
