@@ -144,11 +144,12 @@ def features_of(docs: DataFrame, chosen: DataFrame) -> tuple[list[np.ndarray], n
     return views, found["label"].to_numpy(np.float64)
 
 
-def surest(docs: DataFrame, model: CoTrained, sure: float, exchanged: int) -> list[DataFrame]:
-    """For each view, the ids that it is surest of among all of ``docs``, with the ``label`` it gives them.
+def surest(docs: DataFrame, known: DataFrame, model: CoTrained, sure: float, exchanged: int) -> list[DataFrame]:
+    """For each view, the ids that it is surest of among all that are not ``known``, with the ``label`` it gives them.
 
     Per label, up to ``exchanged`` ids whose probability is at least ``sure``.
-    Every document is scored; only ids and probabilities are kept.
+    Every document is scored where it is read; only ids and probabilities are
+    kept and compared with the known ids.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -157,6 +158,7 @@ def surest(docs: DataFrame, model: CoTrained, sure: float, exchanged: int) -> li
             yield [pa.array(sigmoid(c.logit(view.logit(x)[:, None]))) for view, c, x in zip(model.views, model.calibrations, views)]
 
     scored = with_arrow_columns(docs, "content double, metadata double", run, ("text", "source", "lang", "n_chars")).checkpoint()
+    scored = scored.join(known, "doc_id", "left_anti")
     chosen = []
     for view in ("content", "metadata"):
         certainty = {1.0: F.col(view), 0.0: 1 - F.col(view)}
@@ -186,9 +188,9 @@ def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = 5000, rounds:
     model = fit_views(views, own, nothing)
     if len(set(own)) < 2:
         return model
-    others = docs.select("doc_id", "text", "source", "lang", "n_chars").where("doc_id is not null").join(known, "doc_id", "left_anti")
+    others = docs.select("doc_id", "text", "source", "lang", "n_chars").where("doc_id is not null")
     for _ in range(rounds):
-        taught = [features_of(others, chosen) for chosen in surest(others, model, sure, exchanged)]
+        taught = [features_of(others, chosen) for chosen in surest(others, known, model, sure, exchanged)]
         # Each view learns from its own features of the documents that the other one chose.
         model = fit_views(views, own, [(taught[1][0][0], taught[1][1]), (taught[0][0][1], taught[0][1])])
     return model
