@@ -7,8 +7,10 @@ touches, with dynamic partition overwrite passed per write, so other years
 are never read or rewritten. Within a year, files are sorted by symbol and
 date so Parquet statistics let symbol and date filters skip row groups.
 
-A merge is not atomic across years; run one writer per table at a time and
-keep the landed payloads, from which the table can always be rebuilt.
+A merge replaces its years one after the other. It first writes their new
+content to a journal inside the table's folder, so a merge that is cut off
+half-way is finished by the next writer, or by :meth:`PriceStore.recover`.
+Run one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ PARTITION = "year"
 # The request attempt that a bar was loaded from; NULL for bars from elsewhere.
 ORIGIN = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("attempt", T.IntegerType())])
 STORED = T.StructType(schemas.BARS.fields + ORIGIN.fields + [T.StructField(PARTITION, T.IntegerType())])
+# Folder of the merges under way. Spark skips names that start with an underscore when it reads the table.
+JOURNAL = "_merges"
+# The years a merge replaces, and whether any rows are left in each.
+REPLACED = "year int, filled boolean"
 # A staged batch: rows to write (``_row`` true) and keys to delete (``_row`` false).
 STAGED = T.StructType(
     schemas.BARS.fields + ORIGIN.fields + [T.StructField("_row", T.BooleanType()), T.StructField(PARTITION, T.IntegerType())]
@@ -54,10 +60,16 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that file system takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def remove_job_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that :func:`new_job_folder` named in this run, once nothing reads it any more."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    """Delete a folder that this run named and wrote itself, once nothing reads it any more."""
+    files, folder = _located(spark, path)
+    files.delete(folder, True)
 
 
 def new_job_folder(spark: SparkSession, job: str) -> str:
@@ -121,8 +133,10 @@ class PriceStore:
             return False
 
     def create(self) -> "PriceStore":
-        """Create the empty table if it does not exist; an existing table is left exactly as it is."""
-        if not self.exists():
+        """Create the empty table if it does not exist; an existing one is left as it is, but for a merge to finish."""
+        if self.exists():
+            self.recover()
+        else:
             empty = self.spark.createDataFrame([], STORED)
             empty.write.mode("errorifexists").partitionBy(PARTITION).parquet(self.path)
         if self.table:
@@ -157,6 +171,7 @@ class PriceStore:
         Returns the offending keys (``symbol, date, reason``) as a written table;
         when it is empty the batch was appended, otherwise nothing was written.
         """
+        self.recover()
         batch = batch.select(*schemas.BAR_COLUMNS)
         counts = batch.groupBy(*schemas.KEY).agg(F.count(F.lit(1)).alias("n"))
         stored = self.read().select(*schemas.KEY).withColumn("_stored", F.lit(True))
@@ -196,59 +211,95 @@ class PriceStore:
         """Delete the keys in ``remove`` (default: the keys of ``rows``) and insert ``rows``.
 
         The rows are staged once in the shared folder: the key check, the list
-        of touched years and the rewrite all read the staged copy, which also
+        of touched years and the journal all read the staged copy, which also
         cuts lineage back to the source. Only the touched years are read and
-        rewritten (dynamic partition overwrite). Returns the number of years rewritten.
+        rewritten. Returns the number of years rewritten.
         """
-        # Rows to write and keys to delete are staged together in the shared
-        # folder; the key check, the list of touched years and the rewrite all
-        # read the staged copy, which also cuts lineage back to the source.
+        self.recover()
         rows = with_year(with_origin(rows)).withColumn("_row", F.lit(True))
         if remove is not None:
             gone = with_year(remove.select(*schemas.KEY))
             rows = rows.unionByName(gone.withColumn("_row", F.lit(False)), allowMissingColumns=True)
         staged_path = new_job_folder(self.spark, "merge-batch")
+        journal = f"{self.path}/{JOURNAL}/{uuid.uuid4().hex}"
         try:
             rows.write.mode("errorifexists").parquet(staged_path)
-            return self._write_staged(staged_path)
+            years = self._write_journal(staged_path, journal)
         finally:
             remove_job_folder(self.spark, staged_path)
+        if years:
+            self._apply(journal)
+            remove_job_folder(self.spark, journal)
+        return years
 
-    def _write_staged(self, staged_path: str) -> int:
-        """Apply a staged batch to the years it touches; returns their number."""
+    def _write_journal(self, staged_path: str, journal: str) -> int:
+        """Write what the years touched by a staged batch will hold; returns their number."""
         both = self.spark.read.schema(STAGED).parquet(staged_path)
         staged = both.where("_row").drop("_row")
         check_keys(staged)
         # The touched years are bounded by the calendar, so this list is small.
-        touched = {r[0]: r[1] for r in both.groupBy(PARTITION).agg(F.max("_row")).collect()}
-        years = sorted(touched)
+        years = sorted(row[0] for row in both.select(PARTITION).distinct().collect())
         if not years:
             return 0
         current = self.spark.read.schema(STORED).parquet(self.path).where(F.col(PARTITION).isin(years))
         kept = current.join(both.select(*schemas.KEY).distinct(), schemas.KEY, "left_anti")
-        merged = kept.unionByName(staged)
-        # A year can only end up empty when it only had keys removed; dynamic
-        # overwrite would leave such a year untouched, so find it first.
-        maybe_empty = [y for y in years if not touched[y]]
-        emptied = set()
-        if maybe_empty:
-            filled = {r[0] for r in merged.where(F.col(PARTITION).isin(maybe_empty)).select(PARTITION).distinct().collect()}
-            emptied = set(maybe_empty) - filled
-        # Dynamic partition overwrite writes the touched years to a staging
-        # folder and swaps them in only when every task has finished, so the
-        # old files are read before they are replaced; other years stay as
-        # they are.
-        _write_years(merged, self.path, "overwrite")
-        for year in sorted(emptied):
-            self._drop_year(year)
-        self._refresh_catalog()
+        kept.unionByName(staged).write.mode("errorifexists").parquet(f"{journal}/rows")
+        filled = {row[0] for row in self.spark.read.schema(STORED).parquet(f"{journal}/rows").select(PARTITION).distinct().collect()}
+        replaced = self.spark.createDataFrame([(year, year in filled) for year in years], REPLACED)
+        replaced.coalesce(1).write.mode("errorifexists").parquet(f"{journal}/years")
+        files, complete = _located(self.spark, f"{journal}/complete")
+        files.createNewFile(complete)
         return len(years)
 
+    def _apply(self, journal: str) -> None:
+        """Replace the years of a complete journal; doing so again changes nothing."""
+        replaced = self.spark.read.schema(REPLACED).parquet(f"{journal}/years").collect()
+        # Dynamic partition overwrite swaps in only the years that have rows
+        # and leaves all others as they are, so emptied years follow by name.
+        _write_years(self.spark.read.schema(STORED).parquet(f"{journal}/rows"), self.path, "overwrite")
+        for row in replaced:
+            if not row.filled:
+                self._drop_year(row.year)
+        self._refresh_catalog()
+
+    def recover(self) -> int:
+        """Finish a merge that was cut off while it replaced years; returns the number of merges finished.
+
+        Every writer does this first. Call it before reading a table whose last
+        writer may have died. A merge that died before its journal was complete
+        changed nothing and is ignored. Journals of dead writers stay, marked
+        as applied; they may be deleted once no writer runs.
+        """
+        files, folder = _located(self.spark, f"{self.path}/{JOURNAL}")
+        if not files.exists(folder):
+            return 0
+        finished = 0
+        for entry in files.listStatus(folder):
+            journal = entry.getPath().toString()
+            complete, applied = (_located(self.spark, f"{journal}/{mark}")[1] for mark in ("complete", "applied"))
+            if files.exists(complete) and not files.exists(applied):
+                self._apply(journal)
+                files.createNewFile(applied)
+                finished += 1
+        return finished
+
     def _drop_year(self, year: int) -> None:
         """Empty one year partition: Spark overwrites it with an empty set of rows."""
         empty = self.spark.createDataFrame([], schemas.BARS)
         empty.write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={year}")
 
+    def publish(self, table: str, buckets: int) -> DataFrame:
+        """Save the bars as a new catalog table with each symbol's rows in one of ``buckets`` files.
+
+        Spark reads such a table already distributed by symbol: per-symbol
+        windows and aggregates over it, and joins on symbol with a table of as
+        many buckets, need no shuffle. Worth its extra copy when many reports
+        read the same state. Take enough buckets for one to fit into a task.
+        """
+        bars = self.read().repartition(buckets, "symbol")
+        bars.write.mode("errorifexists").bucketBy(buckets, "symbol").sortBy("symbol", "date").saveAsTable(table)
+        return self.spark.table(table)
+
     def _refresh_catalog(self) -> None:
         if self.table:
             self.spark.catalog.recoverPartitions(self.table)
