@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricebars.sources import schemas
 
+#: A response file: its text, and the keys in its folder's name.
+RESPONSE_FILE = "value string, run_id bigint, symbol string, attempt int"
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of one table inside a folder holding one Parquet file per table."""
@@ -54,20 +58,25 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     responses that arrived, so ``http_status`` is 200 and ``fetched_at`` is
     the landing time.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    layout = T.StructType(
-        [
-            T.StructField("value", T.StringType()),
-            T.StructField("run_id", T.LongType()),
-            T.StructField("symbol", T.StringType()),
-            T.StructField("attempt", T.IntegerType()),
-        ]
-    )
-    raw = spark.read.schema(layout).option("wholetext", True).text(path)
+    return _as_payloads(spark.read.schema(RESPONSE_FILE).text(path, wholetext=True))
+
+
+def stream_response_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same rows as a stream: each response file once, soon after it lands.
+
+    Write files elsewhere and move them in when complete; a file is read as it
+    is when first seen. The streaming jobs take this stream in place of a
+    landing folder.
+    """
+    reader = spark.readStream.schema(RESPONSE_FILE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _as_payloads(reader.text(path, wholetext=True))
+
+
+def _as_payloads(files: DataFrame) -> DataFrame:
     landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return raw.select(
+    return files.select(
         "run_id",
         "symbol",
         "attempt",

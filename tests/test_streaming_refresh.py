@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricebars.sources import schemas
 from pricebars.sources import store as st
+from pricebars.sources import tables
 from pricebars.streaming import landing as ls
 
 D = dt.date
@@ -84,3 +85,33 @@ def test_a_batch_reads_only_the_years_and_runs_it_touches(spark, scratch_dir):
     scan = log.read(only=[2])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run_id" in scan
     assert log.read(only=[2]).count() == 1
+
+
+def test_raw_response_files_give_the_same_table(spark, scratch_dir):
+    t = dt.datetime(2026, 1, 7, 18, 0)
+    bodies = {
+        (1, "AAA", 1): '{"Information": "limit reached"}',
+        (1, "AAA", 2): _body({"2026-01-02": "20", "2026-01-05": "21"}).replace(", ", ",\n"),
+        (1, "B/B =1", 1): _body({"2025-12-31": "5"}),
+        (2, "AAA", 1): _body({"2026-01-05": "22"}),
+        (2, "CCC", 1): "",
+    }
+    payloads = spark.createDataFrame([(*key, 200, body, t, t) for key, body in bodies.items()], schemas.PAYLOADS)
+    parquet, raw = os.path.join(scratch_dir, "parquet"), os.path.join(scratch_dir, "raw")
+    payloads.write.parquet(parquet)
+    payloads.select("run_id", "symbol", "attempt", "body").write.partitionBy("run_id", "symbol", "attempt").text(raw)
+    assert tables.read_response_files(spark, raw).count() == len(bodies)  # one row per file, however many lines it has
+    base = spark.createDataFrame([("AAA", D(2026, 1, 2), None, None, None, Decimal("12"))], schemas.BARS)
+
+    def refreshed(name, landing):
+        table = st.PriceStore(spark, os.path.join(scratch_dir, name)).load_initial(base)
+        ls.start_refresh(spark, landing, table, base, os.path.join(scratch_dir, f"{name}-work"), os.path.join(scratch_dir, f"{name}-checkpoint")).awaitTermination()
+        return {(r.symbol, r.date): r.price for r in table.read().collect()}
+
+    got = refreshed("from_files", tables.stream_response_files(spark, raw, max_files_per_trigger=2))
+    assert got == refreshed("from_rows", parquet)
+    assert got == {
+        ("AAA", D(2026, 1, 2)): Decimal("20"),
+        ("AAA", D(2026, 1, 5)): Decimal("22"),
+        ("B/B =1", D(2025, 12, 31)): Decimal("5"),
+    }
