@@ -62,7 +62,7 @@ def pack_blocks(docs: DataFrame, block_words: int, bucket_rows: int = 1000) -> D
     source's documents are ordered by hashed bucket and id; sums within
     buckets and over buckets give each document's position, so a large source
     is never ordered in one task. Returns ``place``, ``block``, ``doc_id``,
-    ``first_word`` and ``n_words``.
+    ``first_word``, ``n_words`` and ``offset``, the words before it in its block.
     """
     docs = docs.where("size > 0")
     buckets = max(1, docs.count() // bucket_rows)
@@ -77,7 +77,8 @@ def pack_blocks(docs: DataFrame, block_words: int, bucket_rows: int = 1000) -> D
     placed = placed.select("place", "doc_id", "size", start.alias("start"), F.explode(blocks).alias("block"))
     first = F.greatest(F.lit(0), F.col("block") * block_words - F.col("start"))
     last = F.least("size", (F.col("block") + 1) * block_words - F.col("start"))
-    return placed.select("place", "block", "doc_id", first.alias("first_word"), (last - first).alias("n_words"))
+    offset = F.col("start") + first - F.col("block") * block_words
+    return placed.select("place", "block", "doc_id", first.alias("first_word"), (last - first).alias("n_words"), offset.alias("offset"))
 
 
 def draw(counts: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
@@ -155,18 +156,21 @@ def source_sizes(docs: DataFrame) -> dict[str | None, int]:
 
 
 def mix(docs: DataFrame, sizes: dict[str | None, int], targets: list[float], most: int = 3, block_words: int = 64, slots: int = 1024, seed: int = 0) -> DataFrame:
-    """The mix as runs of words: ``shard``, ``slot``, ``pass``, ``doc_id``, ``first_word`` and ``n_words``.
+    """The mix as runs of words: ``shard``, ``slot``, ``offset`` in the slot, ``pass``, ``doc_id``, ``first_word`` and ``n_words``.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` in words; ``sizes`` is its
     ``source_sizes`` and ``targets`` the words wanted of each, at most
     ``most`` times its size. A source's words come within about one block of
     its target, and no word is taken more than ``most`` times. Documents
-    without words are never taken; an empty table gives an empty mix.
+    without words are never taken; an empty table gives an empty mix. Rows
+    with a NULL or a repeated id are mixed like all others, but their runs
+    can't be told apart, so give such rows keys of their own before their
+    texts are looked up.
     """
     docs = docs.select("doc_id", source_index(F.col("source"), list(sizes)).alias("place"), "size")
     taken = fill_slots(docs, list(sizes.values()), targets, block_words, most, slots, seed)
     # The planner takes the slots for a small table, as they are made from a short range; they are as many as the blocks.
-    return taken.hint("merge").join(pack_blocks(docs, block_words), ["place", "block"]).select("shard", "slot", "pass", "doc_id", "first_word", "n_words")
+    return taken.hint("merge").join(pack_blocks(docs, block_words), ["place", "block"]).select("shard", "slot", "offset", "pass", "doc_id", "first_word", "n_words")
 
 
 def alternating_targets(sizes: dict[str | None, int], most: int = 3) -> list[float]:
@@ -187,3 +191,21 @@ def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     parts = F.transform("runs", lambda run: F.array_join(F.slice("words", (run["first_word"] + 1).cast("int"), run["n_words"].cast("int")), ""))
     whole = F.size("words") == F.col("taken")
     return rows.withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join(parts, ""))).select(*docs.columns)
+
+
+def packed_texts(docs: DataFrame, mixed: DataFrame, separator: str = "\n\n") -> DataFrame:
+    """The mix as it is packed: one row for each slot of each shard, with its ``text`` and the ``doc_ids`` it comes from.
+
+    ``docs`` has ``doc_id``, unique and not NULL, and ``text``; ``mixed`` is the
+    output of ``mix``. Every slot holds one block of words, but for the last
+    block of a source, which may be shorter. ``separator`` stands between
+    documents. Sort by ``shard`` and ``slot`` for the order of training.
+    """
+    runs = mixed.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "offset", "first_word", "n_words")).alias("runs"))
+    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    part = lambda words, run: F.rtrim(F.array_join(F.slice(words, (run["first_word"] + 1).cast("int"), run["n_words"].cast("int")), ""))
+    # The words are an array's only element, so that a text is split once and not for each of its runs.
+    parts = F.transform(F.array(words), lambda words: F.transform("runs", lambda run: F.struct(run["shard"].alias("shard"), run["slot"].alias("slot"), run["offset"].alias("offset"), part(words, run).alias("text"))))
+    placed = docs.select("doc_id", "text").join(runs.hint("merge"), "doc_id").select("doc_id", F.inline(F.flatten(parts)))
+    slots = placed.groupBy("shard", "slot").agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "text"))).alias("parts"))
+    return slots.select("shard", "slot", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", separator).alias("text"))

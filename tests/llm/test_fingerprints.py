@@ -1,7 +1,11 @@
+import struct
+
+import xxhash
 from pyspark.sql import functions as F
 
 from pricebars.llm import fingerprints as fp
 from pricebars.llm.reports import edit_likeness
+from tests.llm.rows import random_texts
 
 
 def test_order_does_not_matter_and_paragraphs_can_be_added_and_taken_away(spark):
@@ -32,3 +36,23 @@ def test_an_edit_inside_a_line_leaves_its_other_sentences(spark):
     assert len(found) == 4 and found[0]["near_edited"] > 0.5 > 0.3 > found[0]["near_next"]
     assert (found[1]["n_chars"], found[1]["near_edited"], found[1]["near_next"]) == (0, 1, 1)
     assert found[2] == found[3] and found[2]["fingerprint"] == found[2]["edited_fingerprint"] and (found[2]["near_edited"], found[2]["near_next"]) == (1, 0)
+
+
+def test_fingerprints_equal_sums_made_by_a_plain_loop(spark):
+    def hashed(data, seed=42):
+        return xxhash.xxh64_intdigest(data, seed)
+
+    def plain(text):
+        total = [0] * fp.WORDS
+        for part in filter(None, text.split("\n")):
+            a, b = hashed(part.encode()), hashed(part.encode(), hashed(b"second"))
+            for i in range(fp.WORDS // fp.SHIFTS):
+                bits = hashed(struct.pack("<Q", b), hashed(struct.pack("<Q", a), hashed(struct.pack("<i", i + 1))))
+                for shift in range(fp.SHIFTS):
+                    word = i * fp.SHIFTS + shift
+                    total[word] = (total[word] + (bits >> shift & fp.LANE_ONES)) % 2**60
+        return total
+
+    texts = random_texts(40, "aé🙂 \n\n", longest=60) + ["", "same\n" * 3000]
+    found = fp.with_fingerprint(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect()
+    assert all(row["fingerprint"] == plain(row["text"]) for row in found)

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -47,3 +49,32 @@ def test_mix_meets_targets_with_odd_rows(spark):
 def test_empty_corpus_gives_an_empty_mix(spark):
     sized = no_documents(spark).select("doc_id", "source", F.lit(0).cast("long").alias("size"))
     assert mixing.mix(sized, {}, []).count() == 0
+
+
+def test_packed_texts_equal_blocks_cut_by_a_plain_loop(spark):
+    texts = {i: "\n ".join(f"{'abc'[i % 3]}{i}.{word}" for word in range(i * 7 % 40)) for i in range(60)}
+    docs = spark.createDataFrame([(i, text, "abc"[i % 3]) for i, text in texts.items()], "doc_id long, text string, source string")
+    sized = docs.withColumn("size", mixing.word_count(F.col("text"))).checkpoint()
+    sizes = mixing.source_sizes(sized)
+    targets = mixing.alternating_targets(sizes)
+    packed = mixing.packed_texts(docs, mixing.mix(sized, sizes, targets, block_words=16, slots=10)).collect()
+
+    wanted = []
+    for source in sizes:
+        words = [word for i, text in texts.items() if "abc"[i % 3] == source for word in text.split()]
+        wanted.append([tuple(words[first : first + 16]) for first in range(0, len(words), 16)])
+    times = Counter(tuple(row["text"].split()) for row in packed)
+    assert set(times) <= {block for blocks in wanted for block in blocks}
+    for blocks, size, target in zip(wanted, sizes.values(), targets):
+        taken = [times[block] for block in blocks]
+        assert sum(taken) == round(target * len(blocks) / size) and max(taken) - min(taken) <= 1
+    assert all(row["doc_ids"] == list(dict.fromkeys(int(word[1:].split(".")[0]) for word in row["text"].split())) for row in packed)
+    # Shards are filled one after the other, without gaps.
+    assert sorted((row["shard"], row["slot"]) for row in packed) == [divmod(i, 10) for i in range(len(packed))]
+
+
+def test_a_long_text_is_packed_whole(spark):
+    docs = spark.createDataFrame([(1, "word " * 200_000, None), (2, None, None)], "doc_id long, text string, source string")
+    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
+    packed = mixing.packed_texts(docs, mixing.mix(sized, {None: 200_000}, [200_000.0]))
+    assert packed.agg(F.count("*"), F.sum(mixing.word_count(F.col("text")))).first() == (3125, 200_000)
