@@ -115,23 +115,101 @@ def check_keys(batch: DataFrame) -> None:
         raise KeyViolation("batch has NULL or repeated (symbol, date) keys")
 
 
-class PriceStore:
-    """A price table at ``path``; optionally registered in the catalog as ``table``."""
+class YearTable:
+    """A table at ``path`` whose years are replaced as a whole; optionally registered in the catalog as ``table``."""
 
-    def __init__(self, spark: SparkSession, path: str, table: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, table: str | None = None, stored: T.StructType = STORED):
         self.spark = spark
         self.path = path
         self.table = table
-
-    # -- lifecycle --------------------------------------------------------------
+        self.stored = stored
 
     def exists(self) -> bool:
         try:
-            self.spark.read.schema(STORED).parquet(self.path).limit(0).collect()
+            self.spark.read.schema(self.stored).parquet(self.path).limit(0).collect()
             return True
         except AnalysisException:
             return False
 
+    def years(self) -> list[int]:
+        """The years that the table has files for, from their folders' names."""
+        files, folder = _located(self.spark, self.path)
+        names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{PARTITION}=") and name[len(PARTITION) + 1 :].isdigit())
+
+    def read_years(self, years: list[int]) -> DataFrame:
+        """The rows of some years, for bars with the attempt that each was loaded from; other years are not read."""
+        return self.spark.read.schema(self.stored).parquet(self.path).where(F.col(PARTITION).isin(years)).drop(PARTITION)
+
+    def replace_years(self, rows: DataFrame, years: list[int]) -> None:
+        """Make ``rows``, which carry their year, the whole content of ``years``.
+
+        Their content is written to a journal first; see :meth:`recover`.
+        """
+        self._finish(self._write_journal(rows, years))
+
+    def _write_journal(self, rows: DataFrame, years: list[int]) -> str:
+        journal = f"{self.path}/{JOURNAL}/{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{journal}/rows")
+        filled = {row[0] for row in self.spark.read.schema(self.stored).parquet(f"{journal}/rows").select(PARTITION).distinct().collect()}
+        replaced = self.spark.createDataFrame([(year, year in filled) for year in years], REPLACED)
+        replaced.coalesce(1).write.mode("errorifexists").parquet(f"{journal}/years")
+        files, complete = _located(self.spark, f"{journal}/complete")
+        files.createNewFile(complete)
+        return journal
+
+    def _finish(self, journal: str) -> None:
+        self._apply(journal)
+        remove_job_folder(self.spark, journal)
+
+    def _apply(self, journal: str) -> None:
+        """Replace the years of a complete journal; doing so again changes nothing."""
+        replaced = self.spark.read.schema(REPLACED).parquet(f"{journal}/years").collect()
+        # Dynamic partition overwrite swaps in only the years that have rows
+        # and leaves all others as they are, so emptied years follow by name.
+        _write_years(self.spark.read.schema(self.stored).parquet(f"{journal}/rows"), self.path, "overwrite")
+        for row in replaced:
+            if not row.filled:
+                self._drop_year(row.year)
+        self._refresh_catalog()
+
+    def recover(self) -> int:
+        """Finish a merge that was cut off while it replaced years; returns the number of merges finished.
+
+        Every writer does this first. Call it before reading a table whose last
+        writer may have died. A merge that died before its journal was complete
+        changed nothing and is ignored. Journals of dead writers stay, marked
+        as applied; they may be deleted once no writer runs.
+        """
+        files, folder = _located(self.spark, f"{self.path}/{JOURNAL}")
+        if not files.exists(folder):
+            return 0
+        finished = 0
+        for entry in files.listStatus(folder):
+            journal = entry.getPath().toString()
+            complete, applied = (_located(self.spark, f"{journal}/{mark}")[1] for mark in ("complete", "applied"))
+            if files.exists(complete) and not files.exists(applied):
+                self._apply(journal)
+                files.createNewFile(applied)
+                finished += 1
+        return finished
+
+    def _drop_year(self, year: int) -> None:
+        """Empty one year partition: Spark overwrites it with an empty set of rows."""
+        empty = self.spark.createDataFrame([], self.stored).drop(PARTITION)
+        empty.write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={year}")
+
+    def _refresh_catalog(self) -> None:
+        if self.table:
+            self.spark.catalog.recoverPartitions(self.table)
+            self.spark.catalog.refreshTable(self.table)
+
+
+class PriceStore(YearTable):
+    """A price table at ``path``; optionally registered in the catalog as ``table``."""
+
+    # -- lifecycle --------------------------------------------------------------
+
     def create(self) -> "PriceStore":
         """Create the empty table if it does not exist; an existing one is left as it is, but for a merge to finish."""
         if self.exists():
@@ -152,10 +230,6 @@ class PriceStore:
         """The table as bars."""
         return self.spark.read.schema(STORED).parquet(self.path).select(*schemas.BAR_COLUMNS)
 
-    def read_years(self, years: list[int]) -> DataFrame:
-        """The bars of some years with the attempt that each was loaded from; other years are not read."""
-        return self.spark.read.schema(STORED).parquet(self.path).where(F.col(PARTITION).isin(years)).drop(PARTITION)
-
     def load_initial(self, bars: DataFrame) -> "PriceStore":
         """Write ``bars`` as the table's whole content (for a new or rebuilt table)."""
         check_keys(bars)
@@ -221,72 +295,26 @@ class PriceStore:
             gone = with_year(remove.select(*schemas.KEY))
             rows = rows.unionByName(gone.withColumn("_row", F.lit(False)), allowMissingColumns=True)
         staged_path = new_job_folder(self.spark, "merge-batch")
-        journal = f"{self.path}/{JOURNAL}/{uuid.uuid4().hex}"
         try:
             rows.write.mode("errorifexists").parquet(staged_path)
-            years = self._write_journal(staged_path, journal)
+            merged, years = self._merged(staged_path)
+            journal = self._write_journal(merged, years) if years else None
         finally:
             remove_job_folder(self.spark, staged_path)
-        if years:
-            self._apply(journal)
-            remove_job_folder(self.spark, journal)
-        return years
+        if journal:
+            self._finish(journal)
+        return len(years)
 
-    def _write_journal(self, staged_path: str, journal: str) -> int:
-        """Write what the years touched by a staged batch will hold; returns their number."""
+    def _merged(self, staged_path: str) -> tuple[DataFrame, list[int]]:
+        """The years touched by a staged batch, and what they will hold."""
         both = self.spark.read.schema(STAGED).parquet(staged_path)
         staged = both.where("_row").drop("_row")
         check_keys(staged)
         # The touched years are bounded by the calendar, so this list is small.
         years = sorted(row[0] for row in both.select(PARTITION).distinct().collect())
-        if not years:
-            return 0
         current = self.spark.read.schema(STORED).parquet(self.path).where(F.col(PARTITION).isin(years))
         kept = current.join(both.select(*schemas.KEY).distinct(), schemas.KEY, "left_anti")
-        kept.unionByName(staged).write.mode("errorifexists").parquet(f"{journal}/rows")
-        filled = {row[0] for row in self.spark.read.schema(STORED).parquet(f"{journal}/rows").select(PARTITION).distinct().collect()}
-        replaced = self.spark.createDataFrame([(year, year in filled) for year in years], REPLACED)
-        replaced.coalesce(1).write.mode("errorifexists").parquet(f"{journal}/years")
-        files, complete = _located(self.spark, f"{journal}/complete")
-        files.createNewFile(complete)
-        return len(years)
-
-    def _apply(self, journal: str) -> None:
-        """Replace the years of a complete journal; doing so again changes nothing."""
-        replaced = self.spark.read.schema(REPLACED).parquet(f"{journal}/years").collect()
-        # Dynamic partition overwrite swaps in only the years that have rows
-        # and leaves all others as they are, so emptied years follow by name.
-        _write_years(self.spark.read.schema(STORED).parquet(f"{journal}/rows"), self.path, "overwrite")
-        for row in replaced:
-            if not row.filled:
-                self._drop_year(row.year)
-        self._refresh_catalog()
-
-    def recover(self) -> int:
-        """Finish a merge that was cut off while it replaced years; returns the number of merges finished.
-
-        Every writer does this first. Call it before reading a table whose last
-        writer may have died. A merge that died before its journal was complete
-        changed nothing and is ignored. Journals of dead writers stay, marked
-        as applied; they may be deleted once no writer runs.
-        """
-        files, folder = _located(self.spark, f"{self.path}/{JOURNAL}")
-        if not files.exists(folder):
-            return 0
-        finished = 0
-        for entry in files.listStatus(folder):
-            journal = entry.getPath().toString()
-            complete, applied = (_located(self.spark, f"{journal}/{mark}")[1] for mark in ("complete", "applied"))
-            if files.exists(complete) and not files.exists(applied):
-                self._apply(journal)
-                files.createNewFile(applied)
-                finished += 1
-        return finished
-
-    def _drop_year(self, year: int) -> None:
-        """Empty one year partition: Spark overwrites it with an empty set of rows."""
-        empty = self.spark.createDataFrame([], schemas.BARS)
-        empty.write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={year}")
+        return kept.unionByName(staged), years
 
     def publish(self, table: str, buckets: int) -> DataFrame:
         """Save the bars as a new catalog table with each symbol's rows in one of ``buckets`` files.
@@ -300,11 +328,6 @@ class PriceStore:
         bars.write.mode("errorifexists").bucketBy(buckets, "symbol").sortBy("symbol", "date").saveAsTable(table)
         return self.spark.table(table)
 
-    def _refresh_catalog(self) -> None:
-        if self.table:
-            self.spark.catalog.recoverPartitions(self.table)
-            self.spark.catalog.refreshTable(self.table)
-
 
 def copy_of(spark: SparkSession, bars: DataFrame, job: str) -> PriceStore:
     """A new table in a fresh job folder holding ``bars`` (the starting state of a job)."""
