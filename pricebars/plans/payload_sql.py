@@ -210,6 +210,22 @@ UNION ALL
 SELECT symbol, "date", "open", high, low, price FROM latest
 """)
 
+TRENDS_AFTER_LOAD_SQL = f"""
+WITH merged AS ({UPSERT_BARS_SQL}),
+trends AS (
+  SELECT symbol, "date", price, lag(price) OVER w AS prev,
+         (sum(price) OVER five)::DOUBLE / nullif(count(price) OVER five, 0) AS moving_avg_5d,
+         (sum(price) OVER seven)::DOUBLE / nullif(count(price) OVER seven, 0) AS moving_avg_7d
+  FROM merged
+  WINDOW w AS (PARTITION BY symbol ORDER BY "date"),
+         five AS (PARTITION BY symbol ORDER BY "date" ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+         seven AS (PARTITION BY symbol ORDER BY "date" ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT symbol, "date", price::DOUBLE AS close_price, prev::DOUBLE AS prev_close,
+       CASE WHEN prev <> 0 THEN (price::DOUBLE - prev::DOUBLE) / prev::DOUBLE * 100 END AS pct_change,
+       moving_avg_5d, moving_avg_7d
+FROM trends
+"""
+
 REPLACE_BARS_SQL = _with("""
 SELECT symbol, "date", "open", high, low, price FROM price_history p
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.symbol = p.symbol AND l."date" = p."date")
@@ -377,6 +393,7 @@ REFERENCE_SQL = {
     "create_price_table": CREATE_PRICE_TABLE_SQL,
     "append_bars": APPEND_BARS_SQL,
     "upsert_bars": UPSERT_BARS_SQL,
+    "trends_after_load": TRENDS_AFTER_LOAD_SQL,
     "replace_bars": REPLACE_BARS_SQL,
     "upsert_change_counts": UPSERT_CHANGE_COUNTS_SQL,
     "corrections_log": CORRECTIONS_LOG_SQL,
