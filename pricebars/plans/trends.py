@@ -34,7 +34,7 @@ def trends(bars: DataFrame) -> DataFrame:
 
 
 def trend_table(spark: SparkSession, path: str) -> st.YearTable:
-    """The stored report at ``path``."""
+    """The stored report at ``path``, which :func:`build` fills."""
     return st.YearTable(spark, path, stored=STORED)
 
 
