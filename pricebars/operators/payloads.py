@@ -88,17 +88,24 @@ def attempt_outcomes(payloads: DataFrame) -> DataFrame:
             "throttled": (F.col("status") == pf.NO_SERIES) & pf.is_throttle_note("body", "parsed"),
         }
     )
-    g = c.groupBy(*ATTEMPT_KEY).agg(
-        F.min_by(F.struct("status", "n_bars", "note", "throttled", "fetched_at"), _first_landing()).alias("o"),
+    return _first_outcomes(c)
+
+
+def _first_outcomes(landings: DataFrame) -> DataFrame:
+    """The outcome of each attempt's first landing, from one row per landing.
+
+    The notes are aggregates of their own, so a report that doesn't ask for
+    them neither looks them up in the bodies nor shuffles them.
+    """
+    order = F.struct("landed_at", "fetched_at", "status")
+    g = landings.groupBy(*ATTEMPT_KEY).agg(
+        F.min_by(F.struct("status", "n_bars", "fetched_at"), order).alias("o"),
+        F.min_by("note", order).alias("note"),
+        F.min_by("throttled", order).alias("throttled"),
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("copies"),
     )
-    return g.select(
-        *ATTEMPT_KEY,
-        *[F.col(f"o.{c}").alias(c) for c in ["status", "n_bars", "note", "throttled", "fetched_at"]],
-        "landed_at",
-        "copies",
-    )
+    return g.select(*ATTEMPT_KEY, "o.status", "o.n_bars", "note", "throttled", "o.fetched_at", "landed_at", "copies")
 
 
 def resolve(outcomes: DataFrame, retries: int | Column = DEFAULT_RETRIES) -> DataFrame:
@@ -116,7 +123,8 @@ def resolve(outcomes: DataFrame, retries: int | Column = DEFAULT_RETRIES) -> Dat
     g = outcomes.groupBy(*REQUEST_KEY).agg(
         F.min(F.when(usable, F.col("attempt"))).alias("resolved_attempt"),
         F.min_by(F.struct("status", "n_bars"), F.when(usable, F.col("attempt"))).alias("r"),
-        F.max_by(F.struct("status", "note"), F.when(counted, F.col("attempt"))).alias("last"),
+        F.max_by("status", F.when(counted, F.col("attempt"))).alias("last_status"),
+        F.max_by("note", F.when(counted, F.col("attempt"))).alias("last_note"),
         F.collect_set(F.when(counted, F.col("attempt"))).alias("_counted"),
     )
     resolved = F.col("resolved_attempt")
@@ -128,8 +136,8 @@ def resolve(outcomes: DataFrame, retries: int | Column = DEFAULT_RETRIES) -> Dat
         resolved.cast("int").alias("resolved_attempt"),
         F.when(resolved.isNull(), F.lit("failed")).otherwise(F.col("r.status")).alias("outcome"),
         attempts.cast("int").alias("attempts"),
-        F.col("last.status").alias("last_status"),
-        F.col("last.note").alias("last_note"),
+        "last_status",
+        "last_note",
         F.when(resolved.isNotNull(), F.col("r.n_bars")).alias("n_bars"),
     )
 
@@ -178,9 +186,29 @@ def resolve_attempts(payloads: DataFrame, retries: int = DEFAULT_RETRIES) -> Dat
     )
 
 
-def _entry_order() -> Column:
-    """Order of candidate values for one (attempt, date): first landing, then the later entry in the body."""
-    return F.struct(F.col("landed_at"), F.col("fetched_at"), -F.col("pos"))
+def _series_entries(payloads: DataFrame) -> DataFrame:
+    """The entries of all ``ok`` bodies as text, with the landing that each came from."""
+    exploded = classify(payloads).select(
+        *ATTEMPT_KEY, "landed_at", "fetched_at",
+        F.posexplode(F.when(F.col("status") == pf.OK, pf.series_of("parsed"))).alias("pos", "date_text", "fields"),
+    )
+    return exploded.select("*", *[F.col("fields")[f].alias(f"f{i}") for i, f in enumerate(schemas.BAR_FIELDS)])
+
+
+def _typed(entries: DataFrame) -> DataFrame:
+    """Entries with their texts read as a date and prices, so that no exchange carries them as text."""
+    return entries.select(
+        *ATTEMPT_KEY, "landed_at", "fetched_at", "pos",
+        pf.to_trade_date("date_text").alias("date"),
+        *[pf.to_price(F.col(f"f{i}")).alias(name) for i, name in enumerate(schemas.PRICE_COLUMNS)],
+    )
+
+
+def _bar_per_date(bars: DataFrame) -> DataFrame:
+    """One bar per attempt and date: the first landing's, and of a date listed twice the later entry."""
+    order = F.struct(F.col("landed_at"), F.col("fetched_at"), -F.col("pos"))
+    g = bars.groupBy(*ATTEMPT_KEY, "date").agg(F.min_by(F.struct(*schemas.PRICE_COLUMNS), order).alias("v"))
+    return g.select(*ATTEMPT_KEY, "date", "v.*")
 
 
 def parse_bars(payloads: DataFrame) -> DataFrame:
@@ -190,18 +218,7 @@ def parse_bars(payloads: DataFrame) -> DataFrame:
     attempt contribute one set of bars (the first landing's). The symbol is
     the requested text, never the body's own.
     """
-    c = classify(payloads)
-    exploded = c.select(
-        *ATTEMPT_KEY, "landed_at", "fetched_at",
-        F.posexplode(F.when(F.col("status") == pf.OK, pf.series_of("parsed"))).alias("pos", "date_text", "fields"),
-    )
-    values = F.struct(*[F.col("fields")[f].alias(f"f{i}") for i, f in enumerate(schemas.BAR_FIELDS)])
-    g = exploded.groupBy(*ATTEMPT_KEY, "date_text").agg(F.min_by(values, _entry_order()).alias("v"))
-    return g.select(
-        *ATTEMPT_KEY,
-        pf.to_trade_date("date_text").alias("date"),
-        *[pf.to_price(F.col(f"v.f{i}")).alias(name) for i, name in enumerate(schemas.PRICE_COLUMNS)],
-    )
+    return _bar_per_date(_typed(_series_entries(payloads)))
 
 
 def bad_entries(payloads: DataFrame) -> DataFrame:
@@ -262,23 +279,14 @@ def latest_entries(entries: DataFrame, keep: list[str] | None = None) -> DataFra
     single exchange.
     """
     earlier = lambda name: -F.unix_micros(F.col(name).cast("timestamp"))
-    bars = entries.select(
-        "run_id", "symbol", "attempt", "pos",
-        earlier("landed_at").alias("landed"), earlier("fetched_at").alias("fetched"),
-        pf.to_trade_date("date_text").alias("date"),
-        *[pf.to_price(F.col(f"f{i}")).alias(name) for i, name in enumerate(schemas.PRICE_COLUMNS)],
-    )
+    bars = _typed(entries).withColumns({"landed": earlier("landed_at"), "fetched": earlier("fetched_at")})
     keep = ["run_id", "attempt"] if keep is None else keep
     return last_write_wins(bars, ["run_id", "attempt", "landed", "fetched", "pos"], keep)
 
 
 def latest_bar_per_key(payloads: DataFrame) -> DataFrame:
     """All parsed bars reduced to one per (symbol, date): greatest run, then greatest attempt."""
-    entries = classify(payloads).select(
-        *ATTEMPT_KEY, "landed_at", "fetched_at",
-        F.posexplode(F.when(F.col("status") == pf.OK, pf.series_of("parsed"))).alias("pos", "date_text", "fields"),
-    )
-    return latest_entries(entries.select("*", *[F.col("fields")[f].alias(f"f{i}") for i, f in enumerate(schemas.BAR_FIELDS)]))
+    return latest_entries(_series_entries(payloads))
 
 
 def resolved_bars(payloads: DataFrame, retries: int | Column = DEFAULT_RETRIES, per_symbol: DataFrame | None = None) -> DataFrame:
@@ -327,27 +335,9 @@ def explode_landed(payloads: DataFrame) -> DataFrame:
 
 def outcomes_of(landed: DataFrame) -> DataFrame:
     """Per-attempt outcomes from :func:`explode_landed` rows (as :func:`attempt_outcomes`)."""
-    first = landed.where(F.col("pos").isNull() | (F.col("pos") == 0))
-    g = first.groupBy(*ATTEMPT_KEY).agg(
-        F.min_by(F.struct("status", "n_bars", "note", "throttled", "fetched_at"), _first_landing()).alias("o"),
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return g.select(
-        *ATTEMPT_KEY,
-        *[F.col(f"o.{c}").alias(c) for c in ["status", "n_bars", "note", "throttled", "fetched_at"]],
-        "landed_at",
-        "copies",
-    )
+    return _first_outcomes(landed.where(F.col("pos").isNull() | (F.col("pos") == 0)))
 
 
 def bars_of(landed: DataFrame) -> DataFrame:
     """Typed bars from :func:`explode_landed` rows (as :func:`parse_bars`)."""
-    entries = landed.where(F.col("date_text").isNotNull())
-    values = F.struct(*[F.col(f"f{i}") for i in range(4)])
-    g = entries.groupBy(*ATTEMPT_KEY, "date_text").agg(F.min_by(values, _entry_order()).alias("v"))
-    return g.select(
-        *ATTEMPT_KEY,
-        pf.to_trade_date("date_text").alias("date"),
-        *[pf.to_price(F.col(f"v.f{i}")).alias(name) for i, name in enumerate(schemas.PRICE_COLUMNS)],
-    )
+    return _bar_per_date(_typed(landed.where(F.col("date_text").isNotNull())))

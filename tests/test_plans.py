@@ -53,3 +53,8 @@ def test_loads_set_other_attempts_aside_before_reducing(spark, sf_dir):
         accepted = landed.where("attempt = 1").select("run_id", "symbol", "attempt").distinct()
         plan = jobs._request_bars(landed, accepted)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate [symbol") < plan.index("Join LeftSemi")
+
+
+def test_reports_without_notes_do_not_look_them_up(spark, sf_dir):
+    assert "variant_get" not in _plan(payload_reports.resolve_attempts(spark, sf_dir))
+    assert "variant_get" in _plan(payload_reports.payload_error_note(spark, sf_dir))
