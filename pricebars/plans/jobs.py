@@ -27,6 +27,7 @@ from pricebars.operators import payloads as ops
 from pricebars.plans import price_reports
 from pricebars.sources import store as st
 from pricebars.sources import tables
+from pricebars.streaming import landing
 
 log = logging.getLogger(__name__)
 
@@ -238,6 +239,24 @@ def _start_store(spark: SparkSession, source_dir: str, job: str) -> st.PriceStor
     return st.copy_of(spark, tables.read_price_history(spark, source_dir), job)
 
 
+def load_response_files(
+    spark: SparkSession, files: str, store: st.PriceStore, base: DataFrame, state: str, retries: int = ops.DEFAULT_RETRIES
+) -> DataFrame | None:
+    """Bring ``store`` up to date with the response files saved under ``files`` since the last call.
+
+    The folder is read as a stream (see :func:`~pricebars.sources.tables.stream_response_files`)
+    whose progress is kept in ``state``, so each file is loaded once, in
+    whatever order they arrive, and a call that died is completed by the
+    next. ``base`` is what the table held before any file. Requests without a
+    loadable response are skipped; they are logged and returned with their
+    reasons. None if no file was ever found.
+    """
+    responses = tables.stream_response_files(spark, files)
+    landing.start_refresh(spark, responses, store, base, f"{state}/work", f"{state}/checkpoint", retries).awaitTermination()
+    resolved = landing.read_resolved(spark, f"{state}/work", retries)
+    return None if resolved is None else quarantine(spark, resolved)
+
+
 def create_price_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the price table if absent; a second call keeps the stored rows.
 

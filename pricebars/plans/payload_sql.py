@@ -226,6 +226,31 @@ SELECT symbol, "date", price::DOUBLE AS close_price, prev::DOUBLE AS prev_close,
 FROM trends
 """
 
+_FIGURES = """
+SELECT symbol, "date", price, lag(price) OVER w AS prev, lag(price) OVER w <> 0 AND price IS NOT NULL AS moved,
+       (sum(price) OVER seven)::DECIMAL(28,4) AS total, (count(price) OVER seven)::DECIMAL(1,0) AS n
+FROM {bars}
+WINDOW w AS (PARTITION BY symbol ORDER BY "date"),
+       seven AS (PARTITION BY symbol ORDER BY "date" ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+REPORT_CHANGES_AFTER_LOAD_SQL = f"""
+WITH merged AS ({UPSERT_BARS_SQL}),
+earlier AS ({_FIGURES.format(bars="price_history")}),
+later AS ({_FIGURES.format(bars="merged")}),
+compared AS (
+  SELECT l.symbol, l."date", e.symbol IS NULL AS is_new,
+         coalesce(e.moved, false) AS had_change, coalesce(l.moved, false) AS has_change, coalesce(e.n > 0, false) AS had_avg, l.n > 0 AS has_avg,
+         l.price * e.prev <> e.price * l.prev AS other_change, l.total * e.n <> e.total * l.n AS other_avg,
+         CASE WHEN e.moved THEN (e.price::DOUBLE - e.prev::DOUBLE) / e.prev::DOUBLE * 100 END AS old_change,
+         CASE WHEN l.moved THEN (l.price::DOUBLE - l.prev::DOUBLE) / l.prev::DOUBLE * 100 END AS new_change,
+         e.total::DOUBLE / nullif(e.n, 0)::DOUBLE AS old_avg, l.total::DOUBLE / nullif(l.n, 0)::DOUBLE AS new_avg
+  FROM later l LEFT JOIN earlier e ON e.symbol = l.symbol AND e."date" = l."date")
+SELECT symbol, "date", is_new, old_change, new_change, old_avg, new_avg FROM compared
+WHERE is_new OR had_change <> has_change OR (has_change AND had_change AND other_change)
+   OR had_avg <> has_avg OR (has_avg AND had_avg AND other_avg)
+"""
+
 REPLACE_BARS_SQL = _with("""
 SELECT symbol, "date", "open", high, low, price FROM price_history p
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.symbol = p.symbol AND l."date" = p."date")
@@ -394,6 +419,7 @@ REFERENCE_SQL = {
     "append_bars": APPEND_BARS_SQL,
     "upsert_bars": UPSERT_BARS_SQL,
     "trends_after_load": TRENDS_AFTER_LOAD_SQL,
+    "report_changes_after_load": REPORT_CHANGES_AFTER_LOAD_SQL,
     "replace_bars": REPLACE_BARS_SQL,
     "upsert_change_counts": UPSERT_CHANGE_COUNTS_SQL,
     "corrections_log": CORRECTIONS_LOG_SQL,

@@ -66,6 +66,17 @@ def _located(spark: SparkSession, path: str):
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
+def exists_at(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, folder = _located(spark, path)
+    return files.exists(folder)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing to ``path``."""
+    return exists_at(spark, f"{path}/_SUCCESS")
+
+
 def remove_job_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run named and wrote itself, once nothing reads it any more."""
     files, folder = _located(spark, path)

@@ -8,7 +8,7 @@ from pricebars.plans import jobs, payload_reports, reference_sql, trends
 from pricebars.plans.payload_sql import REFERENCE_SQL
 from tests.compare import assert_matches_sql, duck_over
 
-LIBRARY = {**{n: getattr(payload_reports, n) for n in dir(payload_reports)}, **{n: getattr(jobs, n) for n in dir(jobs)}, "trends_after_load": trends.trends_after_load}
+LIBRARY = {**{n: getattr(payload_reports, n) for n in dir(payload_reports)}, **{n: getattr(jobs, n) for n in dir(jobs)}, "trends_after_load": trends.trends_after_load, "report_changes_after_load": trends.report_changes_after_load}
 NAMES = sorted(n for n in REFERENCE_SQL if n in LIBRARY and callable(LIBRARY[n]))
 
 

@@ -13,7 +13,7 @@ from pricebars.sources import store as st
 
 
 def _bars(spark, prices):
-    return spark.createDataFrame([(s, d, None, None, None, p and Decimal(p)) for (s, d), p in prices.items()], schemas.BARS)
+    return spark.createDataFrame([(s, d, None, None, None, None if p is None else Decimal(p)) for (s, d), p in prices.items()], schemas.BARS)
 
 
 def _rows(df):
@@ -48,6 +48,30 @@ def test_updates_after_random_loads_equal_a_full_recomputation(spark, tables):
         assert _rows(report.read_years(report.years())) == _rows(trends.trends(store.read()))
 
 
+def test_altered_figures_are_listed_once(spark, tables, scratch_dir):
+    day = lambda n: dt.date(2020, 12, 28) + dt.timedelta(days=n)
+    store, report = tables({("A", day(n)): price for n, price in enumerate([10, 20, 40, None, 5, 0, 7, 8])} | {("B", day(0)): 3})
+
+    def load(name, batch):
+        folder = os.path.join(scratch_dir, name)
+        store.merge(_bars(spark, batch))
+        trends.update(report, store, _bars(spark, batch), altered=folder)
+        return {(row["symbol"], (row["date"] - day(0)).days): tuple(row)[2:] for row in trends.read_altered(spark, folder).collect()}
+
+    # The second day's change stays at 100%, though both of its prices double.
+    found = load("first", {("A", day(0)): 20, ("A", day(1)): 40, ("C", day(0)): 1})
+    assert found.pop(("C", 0)) == (True, None, None, None, 1.0)
+    assert found[("A", 0)] == (False, None, None, 10.0, 20.0)
+    assert found[("A", 1)] == (False, 100.0, 100.0, 15.0, 30.0)
+    assert found[("A", 2)] == (False, 100.0, 0.0, 70 / 3, 100 / 3)
+    # Averages change as far as the windows reach: the eighth day's holds the second day's price.
+    assert sorted(found) == [("A", n) for n in range(8)]
+    assert load("again", {("A", day(0)): 20, ("A", day(1)): 40, ("C", day(0)): 1}) == {}
+    assert load("nothing", {}) == {}
+    # Repeating an update that was already listed keeps its list.
+    assert len(load("first", {("A", day(0)): 20})) == 9
+
+
 def test_an_update_reads_no_other_years(spark, tables):
     days = [dt.date(year, month, 1) for year in range(2018, 2024) for month in range(1, 13)]
     store, report = tables({(symbol, day): 5 for symbol in "AB" for day in days})
