@@ -73,9 +73,12 @@ def train_text_model(samples: DataFrame) -> TextModel:
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in set(langs):
                 counts = totals.setdefault(lang, np.zeros(SLOTS, np.int64))
-                for data, _ in text_chunks(batch.column("text").filter(pa.array(langs == lang))):
+                for data, offsets in text_chunks(batch.column("text").filter(pa.array(langs == lang))):
                     if len(data) > 2:
-                        counts += np.bincount(trigrams(data), minlength=SLOTS)
+                        # Triples that begin in one text and end in another belong to neither.
+                        across = np.concatenate([offsets[1:-1] - 2, offsets[1:-1] - 1])
+                        seen = trigrams(data)
+                        counts += np.bincount(np.delete(seen, across[(across >= 0) & (across < len(seen))]), minlength=SLOTS)
         for lang, counts in totals.items():
             slots = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slots), pa.string()), pa.array(slots), pa.array(counts[slots])], ["lang", "slot", "n"])

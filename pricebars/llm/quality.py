@@ -149,13 +149,14 @@ def surest(docs: DataFrame, known: DataFrame, model: CoTrained, sure: float, exc
 
     Per label, up to ``exchanged`` ids whose probability is at least ``sure``.
     Every document is scored where it is read; only ids and probabilities are
-    kept and compared with the known ids.
+    kept and compared with the known ids. Probabilities are rounded, so that
+    like documents tie wherever they are scored; ties go by hashed id.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             views = content_features(batch.column("text")), metadata_features(batch)
-            yield [pa.array(sigmoid(c.logit(view.logit(x)[:, None]))) for view, c, x in zip(model.views, model.calibrations, views)]
+            yield [pa.array(sigmoid(c.logit(view.logit(x)[:, None])).round(9)) for view, c, x in zip(model.views, model.calibrations, views)]
 
     scored = with_arrow_columns(docs, "content double, metadata double", run, ("text", "source", "lang", "n_chars")).checkpoint()
     scored = scored.join(known, "doc_id", "left_anti")
