@@ -8,7 +8,7 @@ kept and the folder of source tables, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.llm import byte_bpe, exact_dedup, mixing, quality, simhash
@@ -22,17 +22,26 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.with_quality(docs, model).where("quality_score >= 0.5").select(*docs.columns)
 
 
+def _row_without_text(docs: DataFrame) -> Column:
+    """All but a row's text, in the order in which rows of one text are preferred: by id, and those without one last."""
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("text").isNull().alias("no_text"), *others)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each text: the one with the smallest id, or one without an id if no other has the text.
 
-    NULL counts as the empty text. Copies collapse in the tasks that read them.
+    NULL counts as the empty text. Documents may lack an id or share one, so
+    all of a row but its text stands for its id; of rows repeated in full one
+    stays.
     """
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    text = F.coalesce("text", F.lit(""))
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("text").isNull().alias("no_text"), *others)
-    rows = docs.select(exact_dedup.content_hash(text).alias("content"), text.alias("same"), row.alias("row"))
-    first = rows.groupBy("content", "same").agg(F.min("row").alias("row"))
-    return first.select(*[F.when(~F.col("row.no_text"), F.col("same")).alias(name) if name == "text" else F.col(f"row.`{name}`") for name in docs.columns])
+    row = _row_without_text(docs)
+    decided = exact_dedup.exact_duplicates(docs.select(row.alias("doc_id"), "text"))
+    kept = decided.where("kept").select("text_sha256", F.col("doc_id").alias("row")).distinct()
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    texts = docs.select(digest.alias("text_sha256"), row.alias("row"), "text")
+    firsts = texts.join(kept, ["text_sha256", "row"]).dropDuplicates(["text_sha256", "row"])
+    return firsts.select(*[F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +54,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_key")).distinct()
     firsts = docs.withColumn("row_key", key).join(copies, "row_key", "left_anti").select(*docs.columns)
-    return drop_exact_copies(spark, firsts, sf_dir)
+    # Rows with the same id and text have one key, so each of them is still there.
+    text = F.coalesce("text", F.lit(""))
+    rows = firsts.select(exact_dedup.content_hash(text).alias("content"), text.alias("same"), _row_without_text(firsts).alias("row"))
+    first = rows.groupBy("content", "same").agg(F.min("row").alias("row"))
+    return first.select(*[F.when(~F.col("row.no_text"), F.col("same")).alias(name) if name == "text" else F.col(f"row.`{name}`") for name in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from pricebars.llm import exact_dedup
 from tests.llm.rows import no_documents, odd_documents
 from tests.llm.test_classifiers import corpus
 
@@ -45,6 +46,14 @@ def test_one_row_stays_of_texts_repeated_in_full_or_without_an_id(spark, scratch
     assert len(near) == 5 and len({(row["text"] or "").lower() for row in near}) == 5
 
 
+def test_exact_copies_are_those_that_the_exact_dedup_names(spark, scratch_dir, monkeypatch):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c")], "doc_id long, text string")
+    decide = exact_dedup.exact_duplicates
+    assert {row["doc_id"] for row in corpus_pipeline.drop_exact_copies(spark, docs, scratch_dir).collect()} == {1, 3, 4}
+    monkeypatch.setattr(exact_dedup, "exact_duplicates", lambda rows: decide(rows, keep_largest=True))
+    assert {row["doc_id"] for row in corpus_pipeline.drop_exact_copies(spark, docs, scratch_dir).collect()} == {2, 3, 4}
+
+
 def test_empty_tables(spark, scratch_dir):
     no_documents(spark).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
