@@ -115,3 +115,12 @@ def test_raw_response_files_give_the_same_table(spark, scratch_dir):
         ("AAA", D(2026, 1, 5)): Decimal("22"),
         ("B/B =1", D(2025, 12, 31)): Decimal("5"),
     }
+
+
+def test_a_batch_of_many_runs_is_logged_in_few_files(spark, scratch_dir):
+    log = ls.BatchLog(spark, os.path.join(scratch_dir, "log"), by="run_id")
+    log.write(spark.range(-500, 500).withColumnRenamed("id", "run_id"), 0)
+    files = [name for _, _, names in os.walk(log.path) for name in names if name.endswith(".parquet")]
+    assert len(files) <= ls.GROUPS
+    assert sorted(row["run_id"] for row in log.read(only=[-3, 7, 38, 900]).collect()) == [-3, 7, 38]
+    assert log.read().count() == 1000
