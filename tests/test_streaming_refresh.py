@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from pricebars.plans import jobs
 from pricebars.sources import schemas
 from pricebars.sources import store as st
 from pricebars.sources import tables
@@ -124,3 +125,24 @@ def test_a_batch_of_many_runs_is_logged_in_few_files(spark, scratch_dir):
     assert len(files) <= ls.GROUPS
     assert sorted(row["run_id"] for row in log.read(only=[-3, 7, 38, 900]).collect()) == [-3, 7, 38]
     assert log.read().count() == 1000
+
+
+def test_response_files_are_loaded_in_bounded_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "FILES_AT_ONCE", 2)
+    raw, state = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "state")
+    base = spark.createDataFrame([("A+B", D(2026, 1, 2), None, None, None, Decimal("12"))], schemas.BARS)
+    table = st.PriceStore(spark, os.path.join(scratch_dir, "table")).load_initial(base)
+    os.makedirs(raw)
+    assert jobs.load_response_files(spark, raw, table, base, state) is None
+
+    def save(*responses):
+        rows = spark.createDataFrame([(run, symbol, 1, body) for run, symbol, body in responses], "run_id long, symbol string, attempt int, value string")
+        rows.write.mode("append").partitionBy("run_id", "symbol", "attempt").text(raw)
+        return {(row["run_id"], row["symbol"], row["reason"]) for row in jobs.load_response_files(spark, raw, table, base, state).collect()}
+
+    first = save((1, "A+B", _body({"2026-01-02": "20"})), (1, "50%", _body({"2026-01-02": "5"})), (2, "é/%41", _body({"2026-01-02": "6"})), (2, "bad ", "{}"))
+    assert first == {(2, "bad ", "no_series")}
+    assert save((3, "A+B", _body({"2026-01-05": "21"}))) == first
+    assert {(r.symbol, r.date.day): r.price for r in table.read().collect()} == {("A+B", 2): 20, ("A+B", 5): 21, ("50%", 2): 5, ("é/%41", 2): 6}
+    with open(os.path.join(state, "responses-checkpoint", "offsets", "1")) as file:
+        assert file.read()  # four files took more than one batch
