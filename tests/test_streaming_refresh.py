@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from pricebars.operators import payloads as ops
 from pricebars.plans import jobs
 from pricebars.sources import schemas
 from pricebars.sources import store as st
@@ -118,6 +119,32 @@ def test_raw_response_files_give_the_same_table(spark, scratch_dir):
     }
 
 
+def test_copies_that_land_later_leave_the_first_bars(spark, scratch_dir):
+    t = dt.datetime(2026, 1, 7, 18, 0)
+    landings = [
+        [(1, "AAA", 2, _body({"2026-01-02": "20"})), (2, "BBB", 2, _body({"2026-01-02": "30"}))],
+        [(1, "AAA", 2, _body({"2026-01-02": "99", "2026-01-05": "99"}))],
+        # Run 2 gets an earlier attempt, and the keys of its withdrawn bars are settled anew.
+        [(2, "BBB", 1, _body({"2026-01-05": "31"})), (1, "AAA", 2, _body({"2026-01-05": "98"}))],
+    ]
+    landing = os.path.join(scratch_dir, "landing")
+    base = spark.createDataFrame([("AAA", D(2026, 1, 2), None, None, None, Decimal("12"))], schemas.BARS)
+    table = st.PriceStore(spark, os.path.join(scratch_dir, "table")).load_initial(base)
+    for day, rows in enumerate(landings):
+        landed = spark.createDataFrame([(*key, 200, body, t, t + dt.timedelta(days=day)) for *key, body in rows], schemas.PAYLOADS)
+        landed.write.mode("append").parquet(landing)
+        ls.start_refresh(spark, landing, table, base, os.path.join(scratch_dir, "work"), os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    assert {(r.symbol, r.date.day): r.price for r in table.read().collect()} == {("AAA", 2): 20, ("BBB", 5): 31}
+
+
+def test_landings_are_kept_as_one_row_each(spark):
+    t = dt.datetime(2026, 1, 7, 18, 0)
+    rows = [(1, "AAA", 1, 200, _body({f"2026-01-{day:02}": "5" for day in range(1, 21)}), t, t), (1, "BBB", 1, 500, None, t, t)]
+    landed = ops.read_landed(spark.createDataFrame(rows, schemas.PAYLOADS))
+    assert landed.count() == ops.outcomes_of(landed).count() == 2
+    assert ops.ordered_bars(landed).count() == 20
+
+
 def test_a_batch_of_many_runs_is_logged_in_few_files(spark, scratch_dir):
     log = ls.BatchLog(spark, os.path.join(scratch_dir, "log"), by="run_id")
     log.write(spark.range(-500, 500).withColumnRenamed("id", "run_id"), 0)
